@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.session import path_exists
+from lakeward.session import list_files, path_exists
 from lakeward.sources import exchange
 
 EXPORT_TABLE_PREFIX = "lakeward_export_"
@@ -73,8 +73,9 @@ def export_days(
     rows.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
     stats = obs.get
     written = set(stats["days"])
+    present = {f.rstrip("/").split("/")[-2] for f in list_files(spark, dest)}
     for d in days:
-        if d not in written:
+        if d not in written and d in present:
             empty = spark.createDataFrame([], df.select(*cols).schema)
             empty.write.mode("overwrite").options(**exchange.CSV_OPTIONS).option("compression", "gzip").csv(
                 dest.rstrip("/") + "/" + d
@@ -92,7 +93,8 @@ def read_export(spark: SparkSession, dest: str, schema: str, day: str) -> DataFr
 
 def read_exports(spark: SparkSession, dest: str, schema: str, days: Sequence[str]) -> DataFrame:
     """Exported day folders as one DataFrame with ``dt`` taken from the folder name."""
-    present = [d for d in days if path_exists(spark, dest.rstrip("/") + "/" + d)]
+    found = {f.rstrip("/").split("/")[-2] for f in list_files(spark, dest)}
+    present = [d for d in days if d in found]
     if not present:
         return spark.createDataFrame([], schema + ", dt string")
     paths = [dest.rstrip("/") + "/" + d for d in present]

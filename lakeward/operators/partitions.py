@@ -16,11 +16,12 @@ with an explicit schema so that ``dt`` stays a string with its leading zeros.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.session import path_exists, read_or_empty
+from lakeward.session import list_files, read_or_empty
 from lakeward.sources.tables import columns
 
 
@@ -65,11 +66,21 @@ def clear_partitions(
 ) -> None:
     """Empty existing partitions by overwriting each with no rows of the table's schema."""
     spark = like.sparkSession
+    present = existing_partitions(spark, dest, partition_cols)
     empty = spark.createDataFrame([], like.drop(*partition_cols).schema)
     for spec in specs:
-        path = partition_path(dest, spec)
-        if path_exists(spark, path):
-            empty.write.mode("overwrite").format(fmt).save(path)
+        if tuple(str(spec[c]) for c in partition_cols) in present:
+            empty.write.mode("overwrite").format(fmt).save(partition_path(dest, spec))
+
+
+def existing_partitions(spark: SparkSession, dest: str, partition_cols: Sequence[str]) -> set[tuple[str, ...]]:
+    """Partition values that hold data files, from one listing of the table."""
+    found = set()
+    for f in list_files(spark, dest):
+        segs = dict(s.split("=", 1) for s in f.split("/") if "=" in s)
+        if all(c in segs for c in partition_cols):
+            found.add(tuple(unquote(segs[c]) for c in partition_cols))
+    return found
 
 
 def replace_partition(df: DataFrame, dest: str, spec: Mapping[str, str], fmt: str = "parquet") -> None:

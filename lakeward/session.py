@@ -63,6 +63,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: str, fmt: str = "parqu
         return spark.createDataFrame([], schema)
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Data files under ``path`` (recursively, hidden files skipped); empty when the path is absent."""
+    try:
+        return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).inputFiles()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return []
+        raise
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a stored dataset is present at ``path``."""
     try:
