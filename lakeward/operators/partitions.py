@@ -16,6 +16,7 @@ with an explicit schema so that ``dt`` stays a string with its leading zeros.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,7 +46,9 @@ def replace_partitions(
     """
     cols = list(partition_cols)
     obs = Observation()
-    observed = df.observe(obs, F.collect_set(F.struct(*[F.col(c).cast("string") for c in cols])).alias("parts"))
+    observed = clustered(df, cols).observe(
+        obs, F.collect_set(F.struct(*[F.col(c).cast("string") for c in cols])).alias("parts")
+    )
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -61,6 +64,17 @@ def replace_partitions(
     return written
 
 
+def clustered(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Cluster rows by their output partition before a partitioned write.
+
+    The ``rebalance`` hint shuffles by the partition columns and lets
+    adaptive execution coalesce small partitions and split skewed ones, so
+    each output partition gets a few right-sized files instead of one file
+    per task, and a hot partition is still written by several tasks.
+    """
+    return df.hint("rebalance", *partition_cols)
+
+
 def clear_partitions(
     like: DataFrame, dest: str, partition_cols: Sequence[str], specs: Iterable[Mapping[str, str]], fmt: str = "parquet"
 ) -> None:
@@ -68,9 +82,14 @@ def clear_partitions(
     spark = like.sparkSession
     present = existing_partitions(spark, dest, partition_cols)
     empty = spark.createDataFrame([], like.drop(*partition_cols).schema)
-    for spec in specs:
-        if tuple(str(spec[c]) for c in partition_cols) in present:
-            empty.write.mode("overwrite").format(fmt).save(partition_path(dest, spec))
+    todo = [partition_path(dest, s) for s in specs if tuple(str(s[c]) for c in partition_cols) in present]
+
+    def clear(path: str) -> None:
+        empty.write.mode("overwrite").format(fmt).save(path)
+
+    # Each overwrite is a small job of its own; they run side by side.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(clear, todo))
 
 
 def existing_partitions(spark: SparkSession, dest: str, partition_cols: Sequence[str]) -> set[tuple[str, ...]]:

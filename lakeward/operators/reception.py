@@ -23,7 +23,7 @@ from lakeward.functions.routing import (
     index_dt_source,
     policy_time,
 )
-from lakeward.operators.partitions import read_partitioned, replace_partitions
+from lakeward.operators.partitions import clustered, read_partitioned, replace_partitions
 from lakeward.sources import exchange
 from lakeward.sources.tables import RECEPTION_EVENTS, columns
 
@@ -70,6 +70,8 @@ def extract(events: DataFrame, feed: str, start: dt.datetime, end: dt.datetime)
 
 def write_extract(df: DataFrame, dest: str, partition_cols: Sequence[str] = ()) -> None:
     """CSV with a header that reads back exactly with :data:`EXTRACT_SCHEMA`."""
+    if partition_cols:
+        df = clustered(df, partition_cols)
     writer = df.write.mode("overwrite").options(**exchange.CSV_OPTIONS, emptyValue='""', header="true")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
@@ -183,25 +185,33 @@ def purge_report(rows: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def purge_partitions(index: DataFrame, dest: str, as_of: dt.datetime) -> None:
+def purge_partitions(index: DataFrame, dest: str, as_of: dt.datetime, full_rewrite_share: float = 0.5) -> None:
     """Remove expired rows from a table stored by ``(collection, dt)``.
 
-    Only partitions that hold an expired row are rewritten, with their kept
-    rows; partitions left without rows are cleared. The rows to write are
-    checkpointed first, since the table is read and overwritten in one job.
+    In daily operation a run expires one day per collection: only the
+    partitions that hold an expired row are rewritten with their kept rows,
+    and partitions left without rows are cleared. When more than
+    ``full_rewrite_share`` of the partitions are touched (a first run over a
+    long history), one rewrite of the whole table is cheaper than clearing
+    partitions one by one. Either way the rows to write are checkpointed
+    first, since the table is read and overwritten by the same job.
     """
     flagged = with_expiry(index, as_of)
-    touched = [
-        {"collection": r[0], "dt": r[1]}
-        for r in flagged.where("expired").select("collection", "dt").distinct().collect()
-    ]
-    if not touched:
+    parts = flagged.groupBy("collection", "dt").agg(F.max(F.col("expired").cast("int")).alias("_touched")).collect()
+    touched_rows = [(r[0], r[1]) for r in parts if r[2] == 1]
+    if not touched_rows:
+        return
+    spark = index.sparkSession
+    kept = flagged.where(~F.col("expired")).select(*index.columns)
+    if len(touched_rows) > full_rewrite_share * len(parts):
+        keep = kept.checkpoint()
+        clustered(keep, ["collection", "dt"]).write.mode("overwrite").partitionBy("collection", "dt").parquet(dest)
         return
-    pick = F.lit(False)
-    for t in touched:
-        pick = pick | ((F.col("collection") == t["collection"]) & F.col("dt").eqNullSafe(F.lit(t["dt"])))
-    keep = flagged.where(pick & ~F.col("expired")).select(*index.columns).checkpoint()
-    replace_partitions(keep, dest, ["collection", "dt"], touched)
+    touched = F.broadcast(spark.createDataFrame(touched_rows, "collection string, dt string"))
+    keep = kept.join(
+        touched, (kept["collection"] == touched["collection"]) & kept["dt"].eqNullSafe(touched["dt"]), "left_semi"
+    ).checkpoint()
+    replace_partitions(keep, dest, ["collection", "dt"], [{"collection": c, "dt": d} for c, d in touched_rows])
 
 
 def index_audit(source: DataFrame, index: DataFrame, as_of: dt.datetime) -> DataFrame:

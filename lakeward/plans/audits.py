@@ -1,15 +1,18 @@
 """Runnable audit jobs over a lake snapshot folder ``root`` holding ``<table>.parquet`` files.
 
-Each job reads whole tables and returns a report DataFrame; none writes.
+Each job reads whole tables and returns a report DataFrame; only the
+replica merge writes (the merged replica).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.operators import entity, profile, reconcile
-from lakeward.plans.common import start, table, timestamp_or
-from lakeward.sources.tables import AUDITED_TABLES, SKEW_KEYS
+from lakeward.operators import entity, profile, reconcile, volume
+from lakeward.functions.keys import as_timestamp
+from lakeward.plans.common import newest, start, table, timestamp_or
+from lakeward.session import ensure_checkpoint_dir, run_dir
+from lakeward.sources.tables import AUDITED_TABLES, ENTITY_REPLICA, SKEW_KEYS, table_path
 
 
 def session_count_reconcile(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:
@@ -92,3 +95,39 @@ def entity_orphan_closure(spark: SparkSession, root: str) -> DataFrame:
     """Entities whose parent chain never reaches a root."""
     start(spark)
     return entity.orphan_closure(table(spark, root, "entity_source"))
+
+
+def volume_anomaly_flags(spark: SparkSession, root: str, k: float = 4.0) -> DataFrame:
+    """Each dataset's hourly arrivals in the warehouse and the raw lake, flagged when far from usual."""
+    start(spark)
+    return volume.flag_hours(
+        volume.hourly_arrivals(
+            {
+                "flow_session_events": (table(spark, root, "flow_session_events"), "loaded_at"),
+                "lake_session_events": (table(spark, root, "lake_session_events"), "ingested_at"),
+            }
+        ),
+        k,
+    )
+
+
+def replica_merge(spark: SparkSession, root: str, run_time=None, dest: str | None = None) -> DataFrame:
+    """Merge the entity source into a copy of its replica and return the replica after the merge.
+
+    The replica is stored as Parquet under ``dest`` (default: a fresh run
+    folder seeded with the given replica). The merged rows are checkpointed
+    before they replace the stored replica, because they are computed from
+    it. ``run_time`` defaults to the newest sync or update time on either side.
+    """
+    start(spark)
+    ensure_checkpoint_dir(spark)
+    source = table(spark, root, "entity_source")
+    if dest is None:
+        dest = run_dir(spark, "replica_merge") + "/replica"
+        spark.read.schema(ENTITY_REPLICA).parquet(table_path(root, "entity_replica")).write.parquet(dest)
+    replica = spark.read.schema(ENTITY_REPLICA).parquet(dest)
+    if run_time is None:
+        run_time = max(t for t in (newest(replica, "synced_at"), newest(source, "updated_at")) if t is not None)
+    merged = entity.merge_replica(source, replica, as_timestamp(run_time)).checkpoint()
+    merged.write.mode("overwrite").parquet(dest)
+    return spark.read.schema(ENTITY_REPLICA).parquet(dest)

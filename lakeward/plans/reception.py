@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.keys import as_timestamp, day_key
 from lakeward.functions.routing import index_dt_source
 from lakeward.operators import reception
-from lakeward.operators.partitions import read_partitioned
+from lakeward.operators.partitions import clustered, read_partitioned
 from lakeward.plans.common import newest, start
 from lakeward.session import ensure_checkpoint_dir, run_dir
 from lakeward.sources.tables import RECEPTION_EVENTS, table_path
@@ -89,7 +89,7 @@ def archive_hours(spark: SparkSession, ev: DataFrame, base: str, first_hour: dt.
     the source, in the CSV read back and in the lake read back.
     """
     source = reception.extract(ev, ARCHIVE_FEED, first_hour, end)
-    extracted = reception.with_hour_keys(source).repartition("dt", "hr")
+    extracted = reception.with_hour_keys(source)
     reception.write_extract(extracted, f"{base}/extract", ["dt", "hr"])
     staged = reception.read_extract(spark, f"{base}/extract", ["dt", "hr"])
     hours = []
@@ -97,7 +97,7 @@ def archive_hours(spark: SparkSession, ev: DataFrame, base: str, first_hour: dt.
     while h < end:
         hours.append(h)
         h += dt.timedelta(hours=1)
-    reception.load_hours(staged.drop("dt", "hr").repartition(reception.hour_start()), f"{base}/lake", hours)
+    reception.load_hours(staged.drop("dt", "hr"), f"{base}/lake", hours)
     lake = reception.read_hour_lake(spark, f"{base}/lake").where(
         (F.col("event_time") >= F.lit(first_hour)) & (F.col("event_time") < F.lit(end))
     )
@@ -131,7 +131,7 @@ def reception_archive_backfill(spark: SparkSession, root: str, start_at=None, en
 
 def write_index(rows: DataFrame, dest: str) -> None:
     """Replace a whole index table, laid out by ``(collection, dt)``."""
-    rows.repartition("collection", "dt").write.mode("overwrite").partitionBy("collection", "dt").parquet(dest)
+    clustered(rows, ["collection", "dt"]).write.mode("overwrite").partitionBy("collection", "dt").parquet(dest)
 
 
 def reception_index_backfill(spark: SparkSession, root: str) -> DataFrame:
