@@ -116,3 +116,43 @@ def approx_profile(tables: Mapping[str, TableSpec], rsd: float = 0.01, accuracy:
             F.percentile_approx("time", 0.5, accuracy).alias("median_time"),
         )
     )
+
+
+_AUDITED_KEY_TIME_SQL = """
+  SELECT 'flow_sessions' AS table_name, session_id AS k, flow_session_start AS t FROM flow_sessions
+  UNION ALL SELECT 'flow_session_events', event_id, event_start FROM flow_session_events
+  UNION ALL SELECT 'lake_session_events', event_id, event_start FROM lake_session_events
+  UNION ALL SELECT 'reception_events', event_id, event_time FROM reception_events
+  UNION ALL SELECT 'order_events', event_id, event_time FROM order_events
+  UNION ALL SELECT 'coupon_pulls', coupon_id, pulled_at FROM coupon_pulls
+  UNION ALL SELECT 'entity_replica', entity_id, updated_at FROM entity_replica"""
+
+LAKE_TABLE_AUDIT_SQL = f"""
+WITH kt AS ({_AUDITED_KEY_TIME_SQL}),
+per_key AS (SELECT table_name, k, count(*) AS n, max(t) AS newest FROM kt GROUP BY table_name, k),
+per_table AS (
+  SELECT table_name, sum(n)::BIGINT AS rows, count(k) AS distinct_keys,
+         coalesce(sum(n) FILTER (WHERE k IS NULL), 0)::BIGINT AS null_keys,
+         count(*) FILTER (WHERE k IS NOT NULL AND n >= 2) AS repeated_keys, max(newest) AS newest
+  FROM per_key GROUP BY table_name)
+SELECT table_name, rows, distinct_keys, null_keys, repeated_keys, newest,
+       CAST(floor((epoch_us((SELECT max(newest) FROM per_table)) - epoch_us(newest)) / 3600000000) AS BIGINT) AS stale_hours
+FROM per_table
+"""
+
+HOT_KEY_REPORT_SQL = """
+WITH keys AS (
+  SELECT 'flow_session_events' AS table_name, CAST(user_id AS VARCHAR) AS key_value FROM flow_session_events
+  UNION ALL SELECT 'lake_session_events', CAST(user_id AS VARCHAR) FROM lake_session_events
+  UNION ALL SELECT 'reception_events', CAST(device_id AS VARCHAR) FROM reception_events
+  UNION ALL SELECT 'order_events', CAST(restaurant_id AS VARCHAR) FROM order_events
+  UNION ALL SELECT 'coupon_pulls', CAST(campaign_id AS VARCHAR) FROM coupon_pulls
+  UNION ALL SELECT 'ga_sessions', full_visitor_id FROM ga_sessions),
+totals AS (SELECT table_name, count(*) AS total FROM keys GROUP BY table_name),
+counts AS (SELECT table_name, key_value, count(*) AS rows FROM keys WHERE key_value IS NOT NULL GROUP BY 1, 2),
+ranked AS (
+  SELECT c.*, row_number() OVER (PARTITION BY table_name ORDER BY rows DESC, key_value COLLATE C) AS rank
+  FROM counts c)
+SELECT r.table_name, CAST(r.rank AS INTEGER) AS rank, r.key_value, r.rows, r.rows / t.total AS share
+FROM ranked r JOIN totals t USING (table_name) WHERE r.rank <= 10
+"""

@@ -144,3 +144,27 @@ def campaign_rollup(snaps: DataFrame) -> DataFrame:
 
 
 PULL_COLUMNS = columns(COUPON_PULLS)
+
+
+PROMO_SNAPSHOT_DELTA_SQL = f"""
+WITH s AS ({SNAPSHOT_SQL}),
+days AS (SELECT snapshot_dt, lag(snapshot_dt) OVER (ORDER BY snapshot_dt) AS prev FROM (SELECT DISTINCT snapshot_dt FROM s)),
+cur AS (SELECT s.*, d.prev FROM s JOIN days d USING (snapshot_dt) WHERE d.prev IS NOT NULL),
+prv AS (SELECT s.*, d.snapshot_dt AS nxt FROM s JOIN days d ON s.snapshot_dt = d.prev),
+j AS (
+  SELECT coalesce(c.snapshot_dt, p.nxt) AS snapshot_dt, coalesce(c.prev, p.snapshot_dt) AS prev_snapshot_dt,
+         coalesce(c.coupon_id, p.coupon_id) AS coupon_id, c.coupon_id IS NOT NULL AS in_s, p.coupon_id IS NOT NULL AS in_p,
+         concat_ws(',',
+           CASE WHEN c.campaign_id IS DISTINCT FROM p.campaign_id THEN 'campaign_id' END,
+           CASE WHEN c.code IS DISTINCT FROM p.code THEN 'code' END,
+           CASE WHEN c.status IS DISTINCT FROM p.status THEN 'status' END,
+           CASE WHEN c.amount IS DISTINCT FROM p.amount THEN 'amount' END,
+           CASE WHEN c.currency IS DISTINCT FROM p.currency THEN 'currency' END,
+           CASE WHEN c.valid_until IS DISTINCT FROM p.valid_until THEN 'valid_until' END,
+           CASE WHEN c.redeemed IS DISTINCT FROM p.redeemed THEN 'redeemed' END) AS cols
+  FROM cur c FULL OUTER JOIN prv p ON c.snapshot_dt = p.nxt AND c.coupon_id = p.coupon_id)
+SELECT snapshot_dt, prev_snapshot_dt, coupon_id,
+       CASE WHEN in_s AND NOT in_p THEN 'new' WHEN in_p AND NOT in_s THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN in_s AND in_p THEN cols END AS changed_columns
+FROM j WHERE NOT (in_s AND in_p AND cols = '')
+"""

@@ -348,3 +348,101 @@ def freshness(first: DataFrame, width: str = "5 minutes", late_seconds: int = 60
 
 
 RECEPTION_COLUMNS = columns(RECEPTION_EVENTS)
+
+
+_FIRST_DELIVERIES_SQL = """
+  SELECT event_id, first(feed ORDER BY received_at) AS feed, first(device_id ORDER BY received_at) AS device_id,
+         first(restaurant_id ORDER BY received_at) AS restaurant_id, first(order_id ORDER BY received_at) AS order_id,
+         first(event_time ORDER BY received_at) AS event_time, first(dispatch_date ORDER BY received_at) AS dispatch_date,
+         min(received_at) AS received_at, first(payload ORDER BY received_at) AS payload,
+         first(app_version ORDER BY received_at) AS app_version
+  FROM reception_events GROUP BY event_id"""
+
+REDELIVERY_STATS_SQL = """
+WITH per_id AS (
+  SELECT event_id, first(feed ORDER BY received_at) AS feed, CAST(min(received_at) AS DATE) AS day, count(*) AS n
+  FROM reception_events GROUP BY event_id)
+SELECT feed, day, count(*) AS events, count(*) FILTER (WHERE n >= 2) AS redelivered, CAST(sum(n) - count(*) AS BIGINT) AS surplus_rows
+FROM per_id GROUP BY feed, day
+"""
+
+DEVICE_LIVENESS_SQL = """
+WITH beats AS (SELECT * FROM reception_events WHERE feed = 'HEART_BEAT' AND event_time IS NOT NULL),
+ref AS (SELECT max(event_time) AS t FROM beats),
+last AS (
+  SELECT device_id, max(event_time) AS last_beat, arg_max(restaurant_id, (event_time, event_id)) AS restaurant_id
+  FROM beats, ref WHERE event_time <= ref.t GROUP BY device_id)
+SELECT device_id, last_beat, restaurant_id,
+       CAST(floor((epoch_us(ref.t) - epoch_us(last_beat)) / 1000000) AS BIGINT) AS silent_seconds,
+       floor((epoch_us(ref.t) - epoch_us(last_beat)) / 1000000) > 900 AS silent
+FROM last, ref
+"""
+
+RECEPTION_INDEX_SQL = f"""
+WITH first AS ({_FIRST_DELIVERIES_SQL})
+SELECT event_id, CASE WHEN feed = 'ACKNOWLEDGEMENT' THEN 'ACKNOWLEDGEMENTS' ELSE feed END AS collection,
+       device_id, restaurant_id, order_id, event_time, dispatch_date, received_at, payload,
+       strftime(CASE WHEN feed = 'DISPATCH' THEN dispatch_date ELSE event_time END, '%Y%m%d') AS dt
+FROM first
+WHERE feed IN ('ACKNOWLEDGEMENT', 'DISPATCH', 'ERROR', 'INITIALIZATION', 'RECEPTION', 'STATE_CHANGE', 'WARNING')
+"""
+
+HEARTBEAT_INDEX_SQL = """
+WITH beats AS (
+  SELECT DISTINCT ON (event_id) event_id, device_id, restaurant_id, event_time
+  FROM reception_events WHERE feed = 'HEART_BEAT' AND event_time IS NOT NULL),
+w AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, event_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start FROM beats)
+SELECT device_id, window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS beats,
+       max(event_time) AS last_beat, arg_max(restaurant_id, (event_time, event_id)) AS restaurant_id
+FROM w GROUP BY device_id, window_start
+"""
+
+ONLINE_INTERVALS_SQL = """
+WITH beats AS (
+  SELECT DISTINCT ON (event_id) event_id, device_id, event_time
+  FROM reception_events WHERE feed = 'HEART_BEAT' AND event_time IS NOT NULL),
+lagged AS (
+  SELECT *, lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time, event_id) AS prev FROM beats),
+marked AS (
+  SELECT *, CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 900000000 THEN 1 ELSE 0 END AS s FROM lagged),
+numbered AS (
+  SELECT *, sum(s) OVER (PARTITION BY device_id ORDER BY event_time, event_id ROWS UNBOUNDED PRECEDING) AS interval_no
+  FROM marked)
+SELECT device_id, CAST(interval_no AS BIGINT) AS interval_no, min(event_time) AS interval_start,
+       max(event_time) AS interval_end, count(*) AS beats
+FROM numbered GROUP BY device_id, interval_no
+"""
+
+INDEX_FRESHNESS_SQL = f"""
+WITH first AS ({_FIRST_DELIVERIES_SQL}),
+w AS (
+  SELECT CASE WHEN feed = 'ACKNOWLEDGEMENT' THEN 'ACKNOWLEDGEMENTS' ELSE feed END AS collection,
+         time_bucket(INTERVAL 5 MINUTE, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+         epoch_us(received_at) - epoch_us(event_time) AS d
+  FROM first)
+SELECT collection, window_start, count(*) AS events, count(*) FILTER (WHERE d > 600000000) AS late_events,
+       CAST(max(floor(d / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM w GROUP BY collection, window_start
+"""
+
+RETENTION_PURGE_SQL = f"""
+WITH first AS ({_FIRST_DELIVERIES_SQL}),
+r AS (SELECT *, CASE WHEN feed = 'ACKNOWLEDGEMENT' THEN 'ACKNOWLEDGEMENTS' ELSE feed END AS collection FROM first),
+pol AS (
+  SELECT * FROM (VALUES ('ACKNOWLEDGEMENTS', 30), ('DISPATCH', 30), ('ERROR', 30), ('HEART_BEAT', 7),
+                        ('INITIALIZATION', 30), ('RECEPTION', 30), ('STATE_CHANGE', 30), ('WARNING', 30)) p(collection, days)),
+ref AS (SELECT max(event_time) AS t FROM reception_events),
+f AS (
+  SELECT r.collection, ref.t - pol.days * INTERVAL 1 DAY AS cutoff,
+         CASE WHEN r.collection = 'DISPATCH' THEN dispatch_date ELSE event_time END AS v
+  FROM r LEFT JOIN pol USING (collection), ref)
+SELECT collection, max(cutoff) AS cutoff, count(*) FILTER (WHERE NOT coalesce(v < cutoff, false)) AS kept_rows,
+       count(*) FILTER (WHERE coalesce(v < cutoff, false)) AS purged_rows
+FROM f GROUP BY collection
+"""
+
+EVENT_WINDOW_EXTRACT_SQL = f"""
+WITH first AS ({_FIRST_DELIVERIES_SQL})
+SELECT event_id, device_id, restaurant_id, order_id, event_time, dispatch_date, received_at, payload, app_version
+FROM first WHERE feed = 'RECEPTION' AND event_time IS NOT NULL
+"""

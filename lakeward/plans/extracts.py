@@ -60,3 +60,8 @@ def tolerant_csv_load(spark: SparkSession, root: str, target: str | None = None)
     load.append_loaded(report, base)
     load.write_rejects(report, lines, base + "_rejected")
     return report
+
+
+COUNTRY_JSON_EXTRACT_SQL = "SELECT id, name, short_name, culture FROM country"
+
+DATASET_COPY_SQL = "SELECT * FROM coupon_pulls"

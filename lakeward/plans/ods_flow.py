@@ -505,3 +505,67 @@ def day_gap_report(spark: SparkSession, root: str, first: str | None = None, las
         F.explode(F.sequence(F.to_date(F.lit(first), "yyyyMMdd"), F.to_date(F.lit(last), "yyyyMMdd"))).alias("_d"),
     ).select("table_name", "dataset", F.date_format("_d", "yyyyMMdd").alias("day"))
     return expected.join(groups, ["table_name", "dataset", "day"], "left_anti")
+
+
+ODS_SESSIONS_TRANSFORM_SQL = """
+SELECT DISTINCT *, strftime(flow_session_start, '%Y%m%d') AS dt FROM flow_sessions
+WHERE CAST(flow_session_start AS DATE) = (SELECT max(CAST(flow_session_start AS DATE)) FROM flow_sessions)
+"""
+
+ODS_EVENTS_TRANSFORM_SQL = """
+SELECT DISTINCT event_id, dataset, session_id, user_id, event_start, event_type, screen, value, props, loaded_at, dt
+FROM lake_session_events WHERE dt = (SELECT max(dt) FROM lake_session_events)
+"""
+
+ODS_CHATS_TRANSFORM_SQL = f"""
+SELECT dataset, session_id, event_id AS chat_id, event_start AS chat_start, event_type AS chat_kind, dt
+FROM ({ODS_EVENTS_TRANSFORM_SQL}) WHERE event_type IN ('chat_opened', 'chat_message')
+"""
+
+DAY_PARTITION_SCAN_SQL = """
+SELECT * FROM lake_session_events WHERE dt = (SELECT max(dt) FROM lake_session_events)
+"""
+
+SESSION_EVENT_ORPHANS_SQL = """
+SELECT CAST(e.event_start AS DATE) AS event_date, e.dataset, count(*) AS orphan_events,
+       count(DISTINCT e.session_id) AS orphan_sessions
+FROM flow_session_events e ANTI JOIN flow_sessions s ON e.session_id = s.session_id
+GROUP BY 1, 2
+"""
+
+RAW_DUPLICATE_REPORT_SQL = """
+WITH d AS (
+  SELECT dt, dataset, count(*) AS rows, count(DISTINCT event_id) AS distinct_event_ids FROM lake_session_events GROUP BY 1, 2),
+r AS (
+  SELECT dt, dataset, count(*) AS distinct_rows FROM (
+    SELECT DISTINCT event_id, dataset, session_id, user_id, event_start, event_type, screen, value, props, loaded_at, dt
+    FROM lake_session_events) GROUP BY 1, 2)
+SELECT dt, dataset, rows, distinct_event_ids, rows - distinct_event_ids AS surplus_rows, rows - distinct_rows AS reloaded_rows
+FROM d JOIN r USING (dt, dataset)
+"""
+
+LOOKBACK_SLICE_SQL = """
+WITH p AS (
+  SELECT CAST(max(event_start) - INTERVAL 3 HOUR AS DATE) AS a FROM flow_session_events),
+l AS (
+  SELECT e.*, timezone('UTC', e.event_start) - INTERVAL 3 HOUR AS lt, p.a FROM flow_session_events e, p)
+SELECT event_id, dataset, session_id, user_id, event_start, event_type, screen, value, props, loaded_at,
+       strftime(lt, '%Y%m%d') AS dt, strftime(lt, '%H') AS hr, strftime(lt, '%Y%m') AS ym,
+       CAST(a - CAST(lt AS DATE) AS INTEGER) AS days_ago
+FROM l WHERE CAST(lt AS DATE) BETWEEN a - 7 AND a - 1
+"""
+
+DAY_GAP_REPORT_SQL = """
+WITH g AS (
+  SELECT DISTINCT 'flow_session_events' AS table_name, dataset, strftime(event_start, '%Y%m%d') AS day
+  FROM flow_session_events WHERE event_start IS NOT NULL
+  UNION SELECT DISTINCT 'lake_session_events', dataset, dt FROM lake_session_events
+  UNION SELECT DISTINCT 'ga_sessions', shard_platform, shard_date FROM ga_sessions),
+r AS (SELECT min(day) AS lo, max(day) AS hi FROM g),
+days AS (
+  SELECT strftime(d, '%Y%m%d') AS day
+  FROM r, generate_series(strptime(r.lo, '%Y%m%d'), strptime(r.hi, '%Y%m%d'), INTERVAL 1 DAY) t(d)),
+carried AS (SELECT DISTINCT table_name, dataset FROM g)
+SELECT c.table_name, c.dataset, d.day FROM carried c CROSS JOIN days d
+EXCEPT SELECT table_name, dataset, day FROM g
+"""
