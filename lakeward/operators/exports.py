@@ -70,7 +70,14 @@ def export_days(
     rows = rows.observe(
         obs, F.collect_set(F.col(part_col)).alias("days"), F.count(F.lit(1)).alias("rows"), id_sum.alias("id_sum")
     )
-    rows.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    # insertInto takes the overwrite mode from the session, not from a writer option
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
     stats = obs.get
     written = set(stats["days"])
     present = {f.rstrip("/").split("/")[-2] for f in list_files(spark, dest)}
