@@ -4,7 +4,7 @@ Writes replace whole partitions and nothing else:
 
 * :func:`replace_partitions` uses dynamic partition overwrite, so only the
   partitions that receive rows are replaced, in one job however many there
-  are. Requested partitions that come out empty are then overwritten with an
+  are. Rows are first clustered by partition (see :func:`clustered`). Requested partitions that come out empty are then overwritten with an
   empty dataset, so a rerun of an empty day clears what an earlier run left.
 * :func:`replace_partition` overwrites a single partition's folder, which
   clears it when ``df`` is empty.
@@ -36,6 +36,7 @@ def replace_partitions(
     partition_cols: Sequence[str],
     clear: Iterable[Mapping[str, str]] = (),
     fmt: str = "parquet",
+    spread: int = 1,
 ) -> list[dict[str, str]]:
     """Overwrite the partitions of ``dest`` that ``df`` has rows for.
 
@@ -46,7 +47,7 @@ def replace_partitions(
     """
     cols = list(partition_cols)
     obs = Observation()
-    observed = clustered(df, cols).observe(
+    observed = clustered(df, cols, spread).observe(
         obs, F.collect_set(F.struct(*[F.col(c).cast("string") for c in cols])).alias("parts")
     )
     (
@@ -64,15 +65,21 @@ def replace_partitions(
     return written
 
 
-def clustered(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+def clustered(df: DataFrame, partition_cols: Sequence[str], spread: int = 1) -> DataFrame:
     """Cluster rows by their output partition before a partitioned write.
 
-    The ``rebalance`` hint shuffles by the partition columns and lets
-    adaptive execution coalesce small partitions and split skewed ones, so
-    each output partition gets a few right-sized files instead of one file
-    per task, and a hot partition is still written by several tasks.
+    A hash repartition on the partition columns into the session's shuffle
+    partition count gives each output partition one file per ``spread``
+    instead of one file per input task, and keeps every task busy.
+    ``spread`` > 1 adds a hash of the whole row to the key, so that each
+    partition value is written by up to ``spread`` tasks: use it where one
+    day or hour may hold a large share of the rows.
     """
-    return df.hint("rebalance", *partition_cols)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in partition_cols]
+    if spread > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
+    return df.repartition(n, *keys)
 
 
 def clear_partitions(
