@@ -156,3 +156,24 @@ ranked AS (
 SELECT r.table_name, CAST(r.rank AS INTEGER) AS rank, r.key_value, r.rows, r.rows / t.total AS share
 FROM ranked r JOIN totals t USING (table_name) WHERE r.rank <= 10
 """
+
+
+def _duplicate_key_sql(table: str, key: str) -> str:
+    return f"""
+  SELECT '{table}' AS table_name, k.{key} AS key_value, k.rows, d.distinct_rows
+  FROM (SELECT {key}, count(*) AS rows FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) >= 2) k
+  JOIN (SELECT {key}, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {table}) GROUP BY {key}) d USING ({key})"""
+
+
+DUPLICATE_KEY_AUDIT_SQL = (
+    "SELECT *, distinct_rows = 1 AS identical FROM ("
+    + " UNION ALL ".join(
+        _duplicate_key_sql(t, k)
+        for t, k in [
+            ("flow_sessions", "session_id"), ("flow_session_events", "event_id"), ("lake_session_events", "event_id"),
+            ("reception_events", "event_id"), ("order_events", "event_id"), ("coupon_pulls", "coupon_id"),
+            ("entity_replica", "entity_id"),
+        ]
+    )
+    + ")"
+)

@@ -569,3 +569,77 @@ carried AS (SELECT DISTINCT table_name, dataset FROM g)
 SELECT c.table_name, c.dataset, d.day FROM carried c CROSS JOIN days d
 EXCEPT SELECT table_name, dataset, day FROM g
 """
+
+
+WAREHOUSE_SESSION_INGEST_SQL = """
+WITH d AS (SELECT max(CAST(event_start AS DATE)) AS day FROM flow_session_events),
+ds AS (SELECT * FROM (VALUES ('prod_core'), ('prod_express')) x(dataset)),
+tn AS (SELECT * FROM (VALUES ('flow_sessions'), ('flow_session_events')) x(table_name)),
+s AS (
+  SELECT 'flow_sessions' AS table_name, dataset, count(*) AS n
+  FROM flow_sessions, d WHERE CAST(flow_session_start AS DATE) = d.day GROUP BY dataset
+  UNION ALL
+  SELECT 'flow_session_events', dataset, count(*) FROM flow_session_events, d
+  WHERE CAST(event_start AS DATE) = d.day GROUP BY dataset)
+SELECT tn.table_name, ds.dataset, strftime(d.day, '%Y%m%d') AS dt, coalesce(s.n, 0) AS source_rows,
+       coalesce(s.n, 0) AS written_rows, true AS ok
+FROM tn CROSS JOIN ds CROSS JOIN d LEFT JOIN s ON s.table_name = tn.table_name AND s.dataset = ds.dataset
+"""
+
+_LAKE_DAY_SQL = """
+  d AS (SELECT max(dt) AS day FROM lake_session_events),
+  e AS (
+    SELECT DISTINCT event_id, dataset, session_id, user_id, event_start, event_type, screen, value, props, loaded_at
+    FROM lake_session_events, d WHERE lake_session_events.dt = d.day),
+  s AS (SELECT DISTINCT flow_sessions.* FROM flow_sessions, d WHERE strftime(flow_session_start, '%Y%m%d') = d.day),
+  c AS (SELECT * FROM e WHERE event_type IN ('chat_opened', 'chat_message'))"""
+
+ODS_HOURLY_BUILD_SQL = f"""
+WITH {_LAKE_DAY_SQL}
+SELECT 'ods_sessions' AS table_name, d.day AS dt, (SELECT count(*) FROM s) AS rows FROM d
+UNION ALL SELECT 'ods_events', d.day, (SELECT count(*) FROM e) FROM d
+UNION ALL SELECT 'ods_chats', d.day, (SELECT count(*) FROM c) FROM d
+"""
+
+ODS_DAILY_EXPORT_SQL = f"""
+WITH {_LAKE_DAY_SQL}
+SELECT 'ods_sessions' AS table_name, d.day AS dt, (SELECT count(*) FROM s) AS rows, (SELECT sum(session_id) FROM s) AS id_sum FROM d
+UNION ALL SELECT 'ods_events', d.day, (SELECT count(*) FROM e), (SELECT sum(event_id) FROM e) FROM d
+UNION ALL SELECT 'ods_chats', d.day, (SELECT count(*) FROM c), (SELECT sum(event_id) FROM c) FROM d
+"""
+
+LAYER_VALIDATE_SQL = """
+WITH exp_s AS (SELECT DISTINCT *, strftime(flow_session_start, '%Y%m%d') AS dt FROM flow_sessions),
+exp_e AS (
+  SELECT DISTINCT event_id, dataset, session_id, user_id, event_start, event_type, screen, value, props, loaded_at,
+         strftime(event_start, '%Y%m%d') AS dt
+  FROM flow_session_events WHERE event_start IS NOT NULL),
+act_e AS (
+  SELECT DISTINCT event_id, dataset, session_id, user_id, event_start, event_type, screen, value, props, loaded_at, dt
+  FROM lake_session_events),
+exp_c AS (SELECT dataset, session_id, event_id, event_start, event_type, dt FROM exp_e WHERE event_type IN ('chat_opened', 'chat_message')),
+act_c AS (SELECT dataset, session_id, event_id, event_start, event_type, dt FROM act_e WHERE event_type IN ('chat_opened', 'chat_message')),
+stats AS (
+  SELECT 'ods_sessions' AS table_name, dt, count(*) AS e, count(*) AS a, 0 AS m, 0 AS x FROM exp_s GROUP BY dt
+  UNION ALL SELECT 'ods_events', dt, count(*), 0, 0, 0 FROM exp_e GROUP BY dt
+  UNION ALL SELECT 'ods_events', dt, 0, count(*), 0, 0 FROM act_e GROUP BY dt
+  UNION ALL SELECT 'ods_events', dt, 0, 0, count(*), 0 FROM (SELECT * FROM exp_e EXCEPT SELECT * FROM act_e) GROUP BY dt
+  UNION ALL SELECT 'ods_events', dt, 0, 0, 0, count(*) FROM (SELECT * FROM act_e EXCEPT SELECT * FROM exp_e) GROUP BY dt
+  UNION ALL SELECT 'ods_chats', dt, count(*), 0, 0, 0 FROM exp_c GROUP BY dt
+  UNION ALL SELECT 'ods_chats', dt, 0, count(*), 0, 0 FROM act_c GROUP BY dt
+  UNION ALL SELECT 'ods_chats', dt, 0, 0, count(*), 0 FROM (SELECT * FROM exp_c EXCEPT SELECT * FROM act_c) GROUP BY dt
+  UNION ALL SELECT 'ods_chats', dt, 0, 0, 0, count(*) FROM (SELECT * FROM act_c EXCEPT SELECT * FROM exp_c) GROUP BY dt),
+days AS (SELECT dt FROM exp_s UNION SELECT dt FROM exp_e UNION SELECT dt FROM act_e),
+span AS (
+  SELECT strftime(x, '%Y%m%d') AS dt
+  FROM (SELECT min(dt) AS lo, max(dt) AS hi FROM days) r,
+       generate_series(strptime(r.lo, '%Y%m%d'), strptime(r.hi, '%Y%m%d'), INTERVAL 1 DAY) g(x)),
+spine AS (SELECT t.table_name, span.dt FROM span, (VALUES ('ods_sessions'), ('ods_events'), ('ods_chats')) t(table_name)),
+per AS (
+  SELECT spine.table_name, spine.dt, coalesce(sum(e), 0) AS expected_rows, coalesce(sum(a), 0) AS actual_rows,
+         coalesce(sum(m), 0) AS missing_rows, coalesce(sum(x), 0) AS extra_rows
+  FROM spine LEFT JOIN stats USING (table_name, dt) GROUP BY spine.table_name, spine.dt)
+SELECT *, missing_rows = 0 AND extra_rows = 0 AS ok,
+       bool_and(missing_rows = 0 AND extra_rows = 0) OVER (PARTITION BY dt) AS day_ok
+FROM per
+"""
