@@ -623,12 +623,12 @@ stats AS (
   SELECT 'ods_sessions' AS table_name, dt, count(*) AS e, count(*) AS a, 0 AS m, 0 AS x FROM exp_s GROUP BY dt
   UNION ALL SELECT 'ods_events', dt, count(*), 0, 0, 0 FROM exp_e GROUP BY dt
   UNION ALL SELECT 'ods_events', dt, 0, count(*), 0, 0 FROM act_e GROUP BY dt
-  UNION ALL SELECT 'ods_events', dt, 0, 0, count(*), 0 FROM (SELECT * FROM exp_e EXCEPT SELECT * FROM act_e) GROUP BY dt
-  UNION ALL SELECT 'ods_events', dt, 0, 0, 0, count(*) FROM (SELECT * FROM act_e EXCEPT SELECT * FROM exp_e) GROUP BY dt
+  UNION ALL SELECT 'ods_events', dt, 0, 0, count(*), 0 FROM (SELECT * FROM exp_e EXCEPT ALL SELECT * FROM act_e) GROUP BY dt
+  UNION ALL SELECT 'ods_events', dt, 0, 0, 0, count(*) FROM (SELECT * FROM act_e EXCEPT ALL SELECT * FROM exp_e) GROUP BY dt
   UNION ALL SELECT 'ods_chats', dt, count(*), 0, 0, 0 FROM exp_c GROUP BY dt
   UNION ALL SELECT 'ods_chats', dt, 0, count(*), 0, 0 FROM act_c GROUP BY dt
-  UNION ALL SELECT 'ods_chats', dt, 0, 0, count(*), 0 FROM (SELECT * FROM exp_c EXCEPT SELECT * FROM act_c) GROUP BY dt
-  UNION ALL SELECT 'ods_chats', dt, 0, 0, 0, count(*) FROM (SELECT * FROM act_c EXCEPT SELECT * FROM exp_c) GROUP BY dt),
+  UNION ALL SELECT 'ods_chats', dt, 0, 0, count(*), 0 FROM (SELECT * FROM exp_c EXCEPT ALL SELECT * FROM act_c) GROUP BY dt
+  UNION ALL SELECT 'ods_chats', dt, 0, 0, 0, count(*) FROM (SELECT * FROM act_c EXCEPT ALL SELECT * FROM exp_c) GROUP BY dt),
 days AS (SELECT dt FROM exp_s UNION SELECT dt FROM exp_e UNION SELECT dt FROM act_e),
 span AS (
   SELECT strftime(x, '%Y%m%d') AS dt
