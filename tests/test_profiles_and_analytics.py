@@ -1,7 +1,7 @@
 import datetime as dt
 import math
 
-from conftest import duck
+from oracle_helpers import duck
 
 from lakeward.operators import analytics
 from lakeward.plans import audits

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import assert_same, duck
+from oracle_helpers import assert_same, duck
 
 from lakeward.operators import reconcile
 from lakeward.plans import audits
