@@ -84,3 +84,38 @@ def index_audit(expected: DataFrame, index: DataFrame) -> DataFrame:
             "stale_keys"
         ),
     )
+
+
+TERMINAL_STATES = ["DELIVERED", "CANCELLED"]
+
+
+def state_latency(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per restaurant and day an order opened: how many orders reached a final state and how fast.
+
+    Each order is first reduced to one row (a map-side-combining
+    aggregation per order id): when it opened (its earliest event), its
+    restaurant (of that event), and its first final event (DELIVERED or
+    CANCELLED, the earliest). Orders are then grouped by restaurant and
+    opening day, so a hot restaurant is combined on the map side as well.
+    Minutes to close are approximated with a quantile sketch.
+    """
+    final = F.col("state").isin(*TERMINAL_STATES)
+    per_order = events.groupBy("order_id").agg(
+        F.min_by(F.struct("event_time", "restaurant_id"), F.struct("event_time", "event_id")).alias("_open"),
+        F.min_by(F.struct("event_time", "state"), F.when(final, F.struct("event_time", "event_id"))).alias("_close"),
+    )
+    minutes = (F.unix_micros("_close.event_time") - F.unix_micros("_open.event_time")) / F.lit(60_000_000.0)
+    rows = per_order.select(
+        F.col("_open.restaurant_id").alias("restaurant_id"),
+        F.to_date("_open.event_time").alias("day"),
+        F.col("_close.state").alias("final_state"),
+        F.when(F.col("_close.state").isNotNull(), minutes).alias("minutes"),
+    )
+    return rows.groupBy("restaurant_id", "day").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("final_state") == "DELIVERED").alias("delivered"),
+        F.count_if(F.col("final_state") == "CANCELLED").alias("cancelled"),
+        F.count_if(F.col("final_state").isNull()).alias("open_orders"),
+        F.percentile_approx("minutes", 0.5, accuracy).alias("median_minutes_to_close"),
+        F.max("minutes").alias("max_minutes_to_close"),
+    )

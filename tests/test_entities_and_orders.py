@@ -116,3 +116,17 @@ def test_order_index_audit_counts(spark):
     idx = spark.createDataFrame([("A", 1, 10), ("A", 2, 19), ("B", 4, 40)], "kind string, order_id bigint, event_id bigint")
     out = {r.kind: tuple(r)[1:] for r in orders.index_audit(exp, idx).collect()}
     assert out == {"A": (2, 2, 0, 0, 1), "B": (1, 1, 1, 1, 0)}
+
+
+def test_state_latency_per_restaurant_day(spark):
+    def e(eid, oid, minute, state, rest=5):
+        return (eid, "StateChange", oid, state, T0 + dt.timedelta(minutes=minute), T0 + dt.timedelta(minutes=minute), rest, None, "{}")
+
+    rows = [
+        e(1, 1, 0, "PENDING"), e(2, 1, 30, "DELIVERED"), e(3, 1, 40, "CANCELLED"),  # the first final state counts
+        e(4, 2, 10, "PENDING"), e(5, 2, 70, "CANCELLED"),
+        e(6, 3, 20, "PENDING"),  # still open
+        e(7, 4, 0, "PENDING", rest=6), e(8, 4, 5, None, rest=6),
+    ]
+    out = {r.restaurant_id: tuple(r)[2:] for r in orders.state_latency(spark.createDataFrame(rows, ORDER_EVENTS)).collect()}
+    assert out == {5: (3, 1, 1, 1, 30.0, 60.0), 6: (1, 0, 0, 1, None, None)}
