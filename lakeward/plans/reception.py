@@ -83,21 +83,21 @@ def event_window_extract(spark: SparkSession, root: str, feed: str = ARCHIVE_FEE
 def archive_hours(spark: SparkSession, ev: DataFrame, base: str, first_hour: dt.datetime, end: dt.datetime) -> DataFrame:
     """Archive every hour of ``[first_hour, end)`` of RECEPTION events in one pass and audit each hop.
 
-    Extract: one CSV write for the whole range, laid out by ``(dt, hr)``.
+    Extract: one CSV write for the whole range, laid out by day (``dt``).
     Load: one Parquet write into the lake by ``(dt, hr)``; each hour of the
     range is replaced, empty hours cleared. The audit counts every hour at
     the source, in the CSV read back and in the lake read back.
     """
     source = reception.extract(ev, ARCHIVE_FEED, first_hour, end)
-    extracted = reception.with_hour_keys(source)
-    reception.write_extract(extracted, f"{base}/extract", ["dt", "hr"])
-    staged = reception.read_extract(spark, f"{base}/extract", ["dt", "hr"])
+    extracted = source.withColumn("dt", day_key("event_time"))
+    reception.write_extract(extracted, f"{base}/extract", ["dt"])
+    staged = reception.read_extract(spark, f"{base}/extract", ["dt"])
     hours = []
     h = first_hour
     while h < end:
         hours.append(h)
         h += dt.timedelta(hours=1)
-    reception.load_hours(staged.drop("dt", "hr"), f"{base}/lake", hours)
+    reception.load_hours(staged.drop("dt"), f"{base}/lake", hours)
     lake = reception.read_hour_lake(spark, f"{base}/lake").where(
         (F.col("event_time") >= F.lit(first_hour)) & (F.col("event_time") < F.lit(end))
     )
