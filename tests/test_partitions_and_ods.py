@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeward.operators import ods, partitions
 from lakeward.plans import ods_flow
-from lakeward.sources.tables import FLOW_SESSION_EVENTS, FLOW_SESSIONS
+from lakeward.sources.tables import FLOW_SESSION_EVENTS, FLOW_SESSIONS, LAKE_SESSION_EVENTS
 
 UTC = dt.timezone.utc
 SCHEMA = "id bigint, v string, dt string"
@@ -166,3 +166,31 @@ def test_export_roundtrip_is_exact(spark, scratch):
     root = _snapshot(spark, scratch)
     out = ods_flow.export_roundtrip_check(spark, root, "20250901", "20250903").collect()
     assert len(out) == 9 and all(r.ok for r in out)
+
+
+def test_raw_lake_dedup_keeps_first_ingested_copy(spark, scratch):
+    def lake_row(eid, ds, value, ingested_h, loaded_h, day=1):
+        return (eid, ds, 1, None, t(day, 1), "click", "home", value, None, t(day, loaded_h), f"2025090{day}", t(day, ingested_h))
+
+    # made-up lake rows: a day written twice, a copy under the other dataset, NULL and non-NULL values
+    rows = [
+        lake_row(1, "prod_core", 1.0, 5, 2), lake_row(1, "prod_core", 1.0, 9, 2),
+        lake_row(2, "prod_express", 2.0, 5, 3), lake_row(2, "prod_core", 2.0, 5, 3),
+        lake_row(3, "prod_core", None, 5, 3), lake_row(3, "prod_core", 3.0, 5, 3),
+        lake_row(4, "prod_core", 4.0, 6, 4, day=2),
+    ]
+    spark.createDataFrame(rows, LAKE_SESSION_EVENTS).write.parquet(f"{scratch}/lake_session_events.parquet")
+    out = {r.event_id: (r.dataset, r.value, r.ingested_at.hour, r.dt) for r in ods_flow.raw_lake_dedup(spark, scratch).collect()}
+    assert out == {
+        1: ("prod_core", 1.0, 5, "20250901"),
+        2: ("prod_core", 2.0, 5, "20250901"),
+        3: ("prod_core", 3.0, 5, "20250901"),
+        4: ("prod_core", 4.0, 6, "20250902"),
+    }
+
+
+def test_late_partition_refresh_rebuilds_only_late_days(spark, scratch):
+    root = _snapshot(spark, scratch, repeat_to_hide_loss=False)
+    # window covering the loads of 2025-09-02: event 10 (day 1) landed then, so day 1 of prod_core is refreshed
+    out = ods_flow.late_partition_refresh(spark, root, since="2025-09-02T00:00:00Z", until="2025-09-03T00:00:00Z").collect()
+    assert [(r.event_date.day, r.dataset, r.late_rows, r.rows_after) for r in out] == [(1, "prod_core", 2, 2)]
