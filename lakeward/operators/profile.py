@@ -80,18 +80,24 @@ def hot_keys(tables: Mapping[str, tuple[DataFrame, str]], k: int = 10) -> DataFr
     parts = []
     for name, (df, key) in tables.items():
         counts = df.groupBy(F.col(key).cast("string").alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
-        total = counts.agg(F.sum("rows").alias("total")).select(F.lit(name).alias("table_name"), "total")
+        total = counts.agg(F.sum("rows").alias("total")).select(
+            F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("key_value"),
+            F.lit(None).cast("long").alias("rows"), F.col("total").cast("long"),
+        )
         top = (
             counts.where(F.col("key_value").isNotNull())
             .orderBy(F.desc("rows"), F.asc("key_value"))
             .limit(k)
-            .select(F.lit(name).alias("table_name"), "key_value", "rows")
+            .select(F.lit(name).alias("table_name"), "key_value", "rows", F.lit(None).cast("long").alias("total"))
         )
-        parts.append(top.join(F.broadcast(total), "table_name"))
+        parts.append(top.unionByName(total))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    rank = F.row_number().over(Window.partitionBy("table_name").orderBy(F.desc("rows"), F.asc("key_value")))
+    # each table's frame holds at most k + 1 rows: its top keys and its total
+    table = Window.partitionBy("table_name")
+    out = out.withColumn("total", F.max("total").over(table)).where(F.col("key_value").isNotNull())
+    rank = F.row_number().over(table.orderBy(F.desc("rows"), F.asc("key_value")))
     return out.select(
         "table_name",
         rank.cast("int").alias("rank"),
