@@ -55,3 +55,17 @@ def hits_explode(sessions: DataFrame) -> DataFrame:
         (F.col("_pos") + 1).cast("int").alias("position"),
         "page_path", "device_category", "os", "browser", "country", "city", "source", "medium",
     )
+
+GA_VISIT_DEDUP_SQL = """
+SELECT full_visitor_id, visit_id, shard_platform,
+       arg_min(shard_date, (shard_date, visit_start_time)) AS shard_date,
+       arg_min(visit_number, (shard_date, visit_start_time)) AS visit_number,
+       arg_min(visit_start_time, (shard_date, visit_start_time)) AS visit_start_time,
+       arg_min(totals, (shard_date, visit_start_time)) AS totals,
+       arg_min(device, (shard_date, visit_start_time)) AS device,
+       arg_min(geo, (shard_date, visit_start_time)) AS geo,
+       arg_min_null(traffic, (shard_date, visit_start_time)) AS traffic,
+       arg_min(page_paths, (shard_date, visit_start_time)) AS page_paths,
+       count(*) AS shards
+FROM ga_sessions GROUP BY full_visitor_id, visit_id, shard_platform
+"""

@@ -40,7 +40,8 @@ def _cell(v):
     if isinstance(v, (list, tuple)):
         return tuple(_cell(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _cell(x)) for k, x in v.items())
+        # DuckDB returns structs as dicts in field order; Spark returns them as tuples
+        return tuple(_cell(x) for x in v.values())
     if isinstance(v, float):
         if math.isnan(v):
             return None
