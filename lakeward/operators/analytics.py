@@ -56,6 +56,7 @@ def hits_explode(sessions: DataFrame) -> DataFrame:
         "page_path", "device_category", "os", "browser", "country", "city", "source", "medium",
     )
 
+
 GA_VISIT_DEDUP_SQL = """
 SELECT full_visitor_id, visit_id, shard_platform,
        arg_min(shard_date, (shard_date, visit_start_time)) AS shard_date,

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def hourly_arrivals(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """(table_name, dataset, hour_start, arrivals) for every hour of each dataset's span."""
     parts = None
