@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import byte_bpe
+from lakeward.llm import byte_bpe, decontaminate, quality_classifier, repeated_passages
 from lakeward.sources.tables import read_table
 
 
@@ -24,3 +24,34 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages of earlier documents are removed."""
+    cut = repeated_passages.remove_repeats(read_table(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item found in a document, with its edits and where it ends."""
+    docs, items = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    hits = decontaminate.benchmark_hits(spark, F.col("text"), items)
+    return docs.select("doc_id", F.explode(hits).alias("hit")).select("doc_id", "hit.*")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality probability of every document; a quarter of the ids is held out of training."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = quality_classifier.fit(docs, labels.filter(~held_out), "doc_id", "quality")
+    scored = docs.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), quality_classifier.score(spark, F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= quality_classifier.ACCEPT).cast("int"))
