@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import byte_bpe, decontaminate, quality_classifier, repeated_passages
+from lakeward.llm import byte_bpe, decontaminate, quality_classifier, repeated_passages, warc
+from lakeward.session import run_dir
 from lakeward.sources.tables import read_table
 
 
@@ -55,3 +56,16 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), quality_classifier.score(spark, F.col("text"), model).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= quality_classifier.ACCEPT).cast("int"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to WARC archives and report the records as read back from them."""
+    pages = warc.plan_revisits(read_table(spark, root, "pages"), "page_id", "html")
+    files = warc.write_archives(pages, run_dir(spark, "archives"), "page_id", "url", "html")
+    return warc.read_archives(files).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )

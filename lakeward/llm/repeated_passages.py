@@ -73,8 +73,8 @@ def _by_part(part: np.ndarray, kind: str, rows: np.ndarray) -> Iterator[tuple[in
     """Split packed rows by the part that they go to."""
     order = np.argsort(part, kind="stable")
     part, rows = part[order], rows[order]
-    cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else []
-    for a, b in zip(cuts, [*cuts[1:], len(part)], strict=True):
+    cuts = [*np.flatnonzero(_groups(part)).tolist(), len(part)]
+    for a, b in zip(cuts, cuts[1:], strict=False):
         yield int(part[a]), kind, rows[a:b].tobytes()
 
 
@@ -91,7 +91,8 @@ def _unpack(table: pa.Table, kind: str, fields: np.dtype) -> np.ndarray:
 def _groups(*keys: np.ndarray) -> np.ndarray:
     """Where a new combination of sorted keys begins (boolean)."""
     new = np.ones(len(keys[0]), bool)
-    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    if len(new):
+        new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
     return new
 
 
@@ -259,7 +260,7 @@ def _fetch_contexts(parts: int):
             rows[name] = wanted[name]
         order = np.lexsort((wanted["text"], wanted["doc"]))
         rows = rows[order]
-        cuts = [*np.flatnonzero(_groups(rows["doc"], rows["text"])).tolist(), len(rows)] if len(rows) else [0]
+        cuts = [*np.flatnonzero(_groups(rows["doc"], rows["text"])).tolist(), len(rows)]
         places = {(int(rows["doc"][a]), int(rows["text"][a])): (a, b) for a, b in zip(cuts, cuts[1:], strict=False)}
         for doc, key, text in zip(*(docs[k] for k in ("doc", "key", "text")), strict=True):
             if where := places.pop((doc.as_py(), key.as_py()), None):
@@ -303,7 +304,7 @@ def _sort_contexts(parts: int):
 
 def _cut_texts(docs: pa.Table, found: pa.Table) -> pa.Table:
     spans = merge_spans(_unpack(found, "span", SPAN))
-    cuts = [*np.flatnonzero(_groups(spans["doc"], spans["text"])).tolist(), len(spans)] if len(spans) else [0]
+    cuts = [*np.flatnonzero(_groups(spans["doc"], spans["text"])).tolist(), len(spans)]
     places = {(int(spans["doc"][a]), int(spans["text"][a])): (a, b) for a, b in zip(cuts, cuts[1:], strict=False)}
     kept, removed = [], []
     for doc, key, text in zip(*(docs[k] for k in ("doc", "key", "text")), strict=True):
