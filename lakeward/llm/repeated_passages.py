@@ -33,11 +33,11 @@ WINDOW = LENGTH - ANCHOR + 1
 REACH = WINDOW - 1  # a long string around an anchor begins at most so many bytes before it
 CONTEXT = LENGTH + REACH
 FLUSH_BYTES = 32_000_000
-PART_BYTES = 16_000_000
+PART_BYTES = 32_000_000
 SHALLOW_WORDS = 4  # eight-byte steps of the multikey sort before tries take over
 
 BASE = 0x9E3779B97F4A7C15
-FIELDS = np.dtype([("anchor", "<u8"), ("around", "<u8"), ("doc", "<i8"), ("text", "<i8"), ("at", "<u4"), ("size", "<u4")])
+FIELDS = np.dtype([("anchor", "<u4"), ("around", "<u8"), ("doc", "<i8"), ("text", "<i8"), ("at", "<u4")])
 SPAN = np.dtype([("doc", "<i8"), ("text", "<i8"), ("begin", "<u4"), ("end", "<u4")])
 PACKED = "part long, kind string, rows binary"
 
@@ -69,13 +69,41 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, short[at], around
 
 
-def _by_part(part: np.ndarray, kind: str, rows: np.ndarray) -> Iterator[tuple[int, str, bytes]]:
-    """Split packed rows by the part that they go to."""
+def _by_part(part: np.ndarray, kind: str, rows: np.ndarray, pack=np.ndarray.tobytes) -> Iterator[tuple[int, str, bytes]]:
+    """Split rows by the part that they go to, and pack them."""
     order = np.argsort(part, kind="stable")
     part, rows = part[order], rows[order]
     cuts = [*np.flatnonzero(_groups(part)).tolist(), len(part)]
     for a, b in zip(cuts, cuts[1:], strict=False):
-        yield int(part[a]), kind, rows[a:b].tobytes()
+        yield int(part[a]), kind, pack(rows[a:b])
+
+
+def pack_anchors(rows: np.ndarray) -> bytes:
+    """``FIELDS`` rows in planes that shuffle compression can shrink: a document once, gaps for positions."""
+    rows = rows[np.lexsort((rows["at"], rows["text"], rows["doc"]))]
+    starts = np.flatnonzero(_groups(rows["doc"], rows["text"]))
+    gaps = np.diff(rows["at"], prepend=np.uint32(0))  # wraps where a document begins, and back when summed
+    around = rows["around"] >> np.uint64(16)
+    planes = (
+        np.array([len(starts), len(rows)], "<i8"), rows["doc"][starts], rows["text"][starts],
+        np.diff(np.r_[starts, len(rows)]).astype("<u4"), rows["anchor"], around.astype("<u4"), (around >> np.uint64(32)).astype("<u2"),
+        gaps.astype("<u2"), (gaps >> np.uint32(16)).astype("<u2"),
+    )
+    return b"".join(np.ascontiguousarray(plane).tobytes() for plane in planes)
+
+
+def unpack_anchors(packed: bytes) -> np.ndarray:
+    docs, size = np.frombuffer(packed, "<i8", 2).tolist()
+    at, planes = 16, []
+    for kind, count in (("<i8", docs), ("<i8", docs), ("<u4", docs), ("<u4", size), ("<u4", size), ("<u2", size), ("<u2", size), ("<u2", size)):
+        planes.append(np.frombuffer(packed, kind, count, at))
+        at += planes[-1].nbytes
+    doc, text, counts, anchor, low, high, gap, carry = planes
+    rows = np.empty(size, FIELDS)
+    rows["doc"], rows["text"], rows["anchor"] = np.repeat(doc, counts), np.repeat(text, counts), anchor
+    rows["around"] = low + (high.astype(np.uint64) << np.uint64(32))
+    rows["at"] = np.cumsum(gap + (carry.astype(np.uint32) << np.uint32(16)), dtype=np.uint32)
+    return rows
 
 
 def _batch(rows) -> pa.Table:
@@ -105,7 +133,7 @@ def decided_spans(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     spans = np.empty(len(later), SPAN)
     spans["doc"], spans["text"] = later["doc"], later["text"]
     spans["begin"] = np.maximum(later["at"].astype(np.int64) - REACH, 0)
-    spans["end"] = np.minimum(later["at"] + LENGTH, later["size"])
+    spans["end"] = later["at"] + LENGTH  # may pass the end of the text
     return spans, firsts
 
 
@@ -209,8 +237,7 @@ def _find_anchors(parts: int):
 
         def flush():
             spans, firsts = decided_spans(np.concatenate(held) if held else np.zeros(0, FIELDS))
-            route = (firsts["anchor"] % np.uint64(parts)).astype(np.int64)
-            yield from _by_part(route, "anchor", firsts)
+            yield from _by_part(firsts["anchor"].astype(np.int64) % parts, "anchor", firsts, pack_anchors)
             spans = merge_spans(spans)
             yield from _by_part(spans["doc"] % parts, "span", spans)
 
@@ -221,8 +248,8 @@ def _find_anchors(parts: int):
                     continue
                 at, anchor, around = anchors(text)
                 rows = np.empty(len(at), FIELDS)
-                rows["anchor"], rows["around"], rows["at"] = anchor, around, at
-                rows["doc"], rows["text"], rows["size"] = doc.as_py(), key.as_py(), len(text)
+                rows["anchor"], rows["around"], rows["at"] = anchor & np.uint64(0xFFFFFFFF), around, at
+                rows["doc"], rows["text"] = doc.as_py(), key.as_py()
                 held.append(rows)
                 size += len(text)
                 if size >= FLUSH_BYTES:
@@ -235,7 +262,8 @@ def _find_anchors(parts: int):
 
 def _match_anchors(parts: int):
     def match(table: pa.Table) -> pa.Table:
-        spans, firsts = decided_spans(_unpack(table, "anchor", FIELDS))
+        packed = [unpack_anchors(r.as_py()) for k, r in zip(table["kind"], table["rows"], strict=True) if k.as_py() == "anchor"]
+        spans, firsts = decided_spans(np.concatenate(packed or [np.zeros(0, FIELDS)]))
         spans = merge_spans(np.concatenate([spans, _unpack(table, "span", SPAN)]))
         if len(firsts):
             new = _groups(firsts["anchor"])
@@ -248,7 +276,7 @@ def _match_anchors(parts: int):
     return match
 
 
-CONTEXT_ROW = np.dtype([*FIELDS.descr, ("skip", "<i4"), ("bytes", "u1", CONTEXT)])
+CONTEXT_ROW = np.dtype([*FIELDS.descr, ("size", "<u4"), ("bytes", "u1", CONTEXT)])
 
 
 def _fetch_contexts(parts: int):
@@ -266,9 +294,9 @@ def _fetch_contexts(parts: int):
             if where := places.pop((doc.as_py(), key.as_py()), None):
                 own = rows[slice(*where)]
                 padded = np.frombuffer(bytes(REACH) + text.as_py() + bytes(LENGTH), np.uint8)
+                own["size"] = len(padded) - REACH - LENGTH
                 own["bytes"] = padded[own["at"].astype(np.int64)[:, None] + np.arange(CONTEXT)]
-        route = (rows["anchor"] % np.uint64(parts)).astype(np.int64)
-        return _batch([*_by_part(route, "context", rows), *_by_part(spans["doc"] % parts, "span", spans)])
+        return _batch([*_by_part(rows["anchor"].astype(np.int64) % parts, "context", rows), *_by_part(spans["doc"] % parts, "span", spans)])
 
     return fetch
 
@@ -309,9 +337,9 @@ def _cut_texts(docs: pa.Table, found: pa.Table) -> pa.Table:
     kept, removed = [], []
     for doc, key, text in zip(*(docs[k] for k in ("doc", "key", "text")), strict=True):
         text, own = text.as_py(), spans[slice(*places.get((doc.as_py(), key.as_py()), (0, 0)))]
-        ends = [0, *own["end"].tolist()]
-        kept.append(b"".join(text[a:b] for a, b in zip(ends, [*own["begin"].tolist(), len(text)], strict=True)))
-        removed.append([{"begin": b, "end": e} for b, e in zip(own["begin"].tolist(), own["end"].tolist(), strict=True)])
+        begins, ends = own["begin"].tolist(), np.minimum(own["end"], len(text)).tolist()
+        kept.append(b"".join(text[a:b] for a, b in zip([0, *ends], [*begins, len(text)], strict=True)))
+        removed.append([{"begin": b, "end": e} for b, e in zip(begins, ends, strict=True)])
     kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
     return docs.select(["row"]).append_column("kept", pa.array(kept, pa.binary())).append_column("removed", pa.array(removed, kind))
 
