@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import byte_bpe, decontaminate, quality_classifier, repeated_passages, warc
+from lakeward.llm import byte_bpe, decontaminate, license_scan, quality_classifier, quality_rules, repeated_passages, warc
 from lakeward.session import run_dir
 from lakeward.sources.tables import read_table
 
@@ -69,3 +69,37 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """License labels of every document, from phrases that always count and from the signature rules."""
+    found = read_table(spark, root, "documents").select(
+        "doc_id", license_scan.word_count(F.col("text")).alias("n_words"), license_scan.scan(F.col("text")).alias("found")
+    )
+    label = F.create_map(*(F.lit(part) for pair in license_scan.PHRASES.items() for part in pair))
+    base = F.coalesce(F.transform("found.phrases", lambda p: label[p["found"]]), F.array().cast("array<string>"))
+    ruled = F.coalesce(F.transform("found.detections", lambda d: d["label"]), F.array().cast("array<string>"))
+    sure = F.array_max(F.transform("found.detections", lambda d: d["confidence"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(F.transform("found.phrases", lambda p: p["first"])).cast("long").alias("first_word"),
+        F.array_max(F.transform("found.phrases", lambda p: p["first"])).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, ruled)), ",").alias("labels"),
+        F.coalesce(sure, F.lit(0.0)).alias("score"),
+    )
+
+
+def document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document's words, symbols and repeats, and whether fixed and learned rules keep it."""
+    path = run_dir(spark, "document-counts")
+    quality_rules.with_counts(read_table(spark, root, "documents").select("doc_id", "text")).write.parquet(path)
+    docs = spark.read.parquet(path)
+    labels = read_table(spark, root, "labels").select("doc_id", "quality")
+    rules = quality_rules.learn(docs.join(labels, "doc_id"), "counts", "quality", "doc_id")
+    counts = F.col("counts")
+    failed = (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return docs.select("doc_id", *(counts[n].alias(n) for n in names), failed.alias("base_failed"), (~failed & rules.accepts(counts)).alias("kept"))
