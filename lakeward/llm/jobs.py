@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import byte_bpe, decontaminate, license_scan, quality_classifier, quality_rules, repeated_passages, warc
+from lakeward.llm import byte_bpe, class_ngrams, decontaminate, license_scan, quality_classifier, quality_rules, repeated_passages, warc
 from lakeward.session import run_dir
 from lakeward.sources.tables import read_table
 
@@ -103,3 +103,20 @@ def document_rules(spark: SparkSession, root: str) -> DataFrame:
     failed = (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return docs.select("doc_id", *(counts[n].alias(n) for n in names), failed.alias("base_failed"), (~failed & rules.accepts(counts)).alias("kept"))
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a class-based model; a seventh of the ids is held out of training."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = class_ngrams.fit(docs.filter(~held_out))
+    lm = F.col("lm")
+    return class_ngrams.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        lm["n_tokens"].alias("n_tokens"),
+        lm["n_known"].alias("n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        lm["word_score"].alias("base_score"),
+        lm["class_score"].alias("score"),
+    )
