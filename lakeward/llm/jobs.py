@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import byte_bpe, class_ngrams, decontaminate, license_scan, quality_classifier, quality_rules, repeated_passages, warc
+from lakeward.llm import byte_bpe, class_ngrams, decontaminate, jaccard_join, license_scan, quality_classifier, quality_rules, repeated_passages, warc
 from lakeward.session import run_dir
 from lakeward.sources.tables import read_table
 
@@ -120,3 +120,12 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
         lm["word_score"].alias("base_score"),
         lm["class_score"].alias("score"),
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Shingle count and group of similar documents of every document."""
+    docs = read_table(spark, root, "documents")
+    groups = jaccard_join.similar_groups(docs)
+    counted = docs.select("doc_id", jaccard_join.shingle_count(F.col("text").cast("binary")).alias("n_shingles"))
+    joined = counted.join(groups, F.col("doc_id") == F.col("doc"), "left")
+    return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
