@@ -39,6 +39,8 @@ SHINGLE = 5
 FLUSH_KEYS = 4_000_000
 PART_BYTES = 32_000_000
 PIVOTS = 8
+ENTRY = np.dtype([("doc", "<i8"), ("size", "<u4"), ("at", "<u4")])  # size of the set, place of the key in it
+PAIRED = 32  # documents of one key that are compared in pairs; more are tied in a chain
 FREQUENT = 200_000  # shingles whose frequency is told to all tasks
 
 
@@ -86,7 +88,7 @@ def _find_keys(parts: int, common):
     """Keys by part, and documents with equal sets in pairs. ``common``: the broadcast frequent shingles."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, first, docs, keys, size = WordHashes(), {}, [], [], 0
+        hashes, first, docs, keys, size = WordHashes(), {}, [], [], 0  # docs: id and set size
         rank = np.argsort(common.value)
         frequent = common.value[rank]
 
@@ -94,9 +96,11 @@ def _find_keys(parts: int, common):
             nonlocal size
             rows = []
             if keys:
-                owner, key = np.repeat(np.array(docs, np.int64), [len(k) for k in keys]), np.concatenate(keys)
+                counts, key = [len(k) for k in keys], np.concatenate(keys)
+                owner = np.repeat(np.array(docs, ENTRY), counts)
+                owner["at"] = np.concatenate([np.arange(n) for n in counts])
                 part = (key % np.uint64(parts)).astype(np.int64)
-                order = np.lexsort((owner, part))
+                order = np.argsort(part, kind="stable")
                 part, owner, key = part[order], owner[order], (key[order] >> np.uint64(24)).astype("<u4")
                 cuts = [*np.flatnonzero(np.r_[True, part[1:] != part[:-1]]).tolist(), len(part)]
                 rows = [(int(part[a]), key[a:b].tobytes(), owner[a:b].tobytes()) for a, b in zip(cuts, cuts[1:], strict=False)]
@@ -115,7 +119,7 @@ def _find_keys(parts: int, common):
                 if same != doc:
                     equal += (same, doc)  # one of the equal sets stands for all
                     continue
-                docs.append(doc)
+                docs.append((doc, len(shingles), 0))
                 keys.append(prefix_keys(shingles, frequent, rank))
                 size += len(keys[-1])
             if equal:
@@ -133,21 +137,30 @@ def _rows(rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
 
 
 def _candidate_links(table: pa.Table) -> pa.Table:
-    """Documents with a common key, each tied to the least of them."""
-    keys, docs, pairs = [np.zeros(0, "<u4")], [np.zeros(0, "<i8")], [np.zeros((0, 2), "<i8")]
-    for key, doc in zip(table["keys"], table["docs"], strict=True):
+    """Pairs of documents that have a key in common and may still link, given their sizes and the key's places.
+
+    What stands before the first common key of two sets is in one of them only,
+    and two sets that link differ in at most a ninth of their joint size.
+    """
+    keys, entries, pairs = [np.zeros(0, "<u4")], [np.zeros(0, ENTRY)], [np.zeros((0, 2), "<i8")]
+    for key, docs in zip(table["keys"], table["docs"], strict=True):
         if key.as_py():
             keys.append(np.frombuffer(key.as_py(), "<u4"))
-            docs.append(np.frombuffer(doc.as_py(), "<i8"))
+            entries.append(np.frombuffer(docs.as_py(), ENTRY))
         else:
-            pairs.append(np.frombuffer(doc.as_py(), "<i8").reshape(-1, 2))
-    key, doc = np.concatenate(keys), np.concatenate(docs)
-    order = np.lexsort((doc, key))
-    key, doc = key[order], doc[order]
+            pairs.append(np.frombuffer(docs.as_py(), "<i8").reshape(-1, 2))
+    key, entry = np.concatenate(keys), np.concatenate(entries)
+    order = np.lexsort((entry["size"], key))
+    key, entry = key[order], entry[order]
+    doc, size, at = entry["doc"], entry["size"].astype(np.int64), entry["at"].astype(np.int64)
     starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, int)
-    least = np.repeat(doc[starts], np.diff(np.r_[starts, len(key)]))
-    pairs.append(np.stack([least, doc], axis=1)[least != doc])
-    found = np.unique(np.concatenate(pairs), axis=0)
+    many = np.repeat(np.diff(np.r_[starts, len(key)]), np.diff(np.r_[starts, len(key)])) > PAIRED
+    for gap in range(1, PAIRED):
+        close = (key[gap:] == key[:-gap]) & (5 * size[:-gap] >= 4 * size[gap:])
+        early = 9 * (at[gap:] + at[:-gap]) <= size[gap:] + size[:-gap]
+        rows = np.flatnonzero(close & (many[gap:] if gap == 1 else False) | close & early & ~many[gap:])
+        pairs.append(np.stack([doc[rows], doc[rows + gap]], axis=1))
+    found = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
     return pa.table({"a": pa.array(found[:, 0], pa.int64()), "b": pa.array(found[:, 1], pa.int64())})
 
 
