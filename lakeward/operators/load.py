@@ -28,6 +28,7 @@ TARGET_SCHEMA = "id int, name string, d date, amt double"
 TARGET_COLUMNS = ["id", "name", "d", "amt"]
 DATE_FORMAT = "MM/dd/yyyy"
 MAX_ERRORS = 100
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"  # a cast alone would also take 1.5d and NaN
 REPORT_SCHEMA = "file_name string, line_no bigint, status string, id int, name string, d date, amt double"
 
 
@@ -47,7 +48,10 @@ def line_splitter():
         if raw is None:
             return None
         text = invalid_byte.sub("?", bytes(raw).decode("utf-8", errors="surrogateescape"))
-        return next(csv.reader([text], delimiter=",", quotechar='"', doublequote=True, strict=False), [])
+        csv.field_size_limit(max(len(text) + 1, csv.field_size_limit()))
+        # the reader takes a carriage return for the end of a line; no text holds this lone surrogate
+        fields = next(csv.reader([text.replace("\r", "\udc0d")], delimiter=",", quotechar='"', doublequote=True, strict=False), [])
+        return [field.replace("\udc0d", "\r") for field in fields]
 
     return split
 
@@ -76,7 +80,7 @@ def parse_lines(lines: DataFrame, header_lines: int = 1) -> DataFrame:
         "id": F.expr("try_cast(_raw_id AS int)"),
         "name": F.col("_raw_name"),
         "d": F.try_to_date(F.col("_raw_d"), DATE_FORMAT),
-        "amt": F.expr("try_cast(_raw_amt AS double)"),
+        "amt": F.when(F.col("_raw_amt").rlike(NUMBER), F.expr("try_cast(_raw_amt AS double)")),
     }
     parsed = body.select(
         "file_name", "line_no", F.size("_f").alias("_n"), *[raw[c].alias(f"_raw_{c}") for c in TARGET_COLUMNS]

@@ -185,16 +185,12 @@ def purge_report(rows: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def purge_partitions(index: DataFrame, dest: str, as_of: dt.datetime, full_rewrite_share: float = 0.5) -> None:
+def purge_partitions(index: DataFrame, dest: str, as_of: dt.datetime) -> None:
     """Remove expired rows from a table stored by ``(collection, dt)``.
 
-    In daily operation a run expires one day per collection: only the
-    partitions that hold an expired row are rewritten with their kept rows,
-    and partitions left without rows are cleared. When more than
-    ``full_rewrite_share`` of the partitions are touched (a first run over a
-    long history), one rewrite of the whole table is cheaper than clearing
-    partitions one by one. Either way the rows to write are checkpointed
-    first, since the table is read and overwritten by the same job.
+    Only the partitions that hold an expired row are rewritten with their kept
+    rows, and partitions left without rows are cleared. The rows to write are
+    checkpointed first, since the table is read and overwritten by the same job.
     """
     flagged = with_expiry(index, as_of)
     parts = flagged.groupBy("collection", "dt").agg(F.max(F.col("expired").cast("int")).alias("_touched")).collect()
@@ -203,10 +199,6 @@ def purge_partitions(index: DataFrame, dest: str, as_of: dt.datetime, full_rewri
         return
     spark = index.sparkSession
     kept = flagged.where(~F.col("expired")).select(*index.columns)
-    if len(touched_rows) > full_rewrite_share * len(parts):
-        keep = kept.checkpoint()
-        clustered(keep, ["collection", "dt"]).write.mode("overwrite").partitionBy("collection", "dt").parquet(dest)
-        return
     touched = F.broadcast(spark.createDataFrame(touched_rows, "collection string, dt string"))
     keep = kept.join(
         touched, (kept["collection"] == touched["collection"]) & kept["dt"].eqNullSafe(touched["dt"]), "left_semi"

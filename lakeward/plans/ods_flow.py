@@ -430,7 +430,7 @@ def raw_lake_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookback_slice(
-    spark: SparkSession, root: str, as_of=None, days: int = 7, utc_offset_hours: int = -3
+    spark: SparkSession, root: str, as_of=None, days: int = 7, utc_offset_hours: int = 0
 ) -> DataFrame:
     """Events of the ``days`` whole local days before ``as_of``, with day, hour, month and age keys.
 
@@ -546,9 +546,9 @@ FROM d JOIN r USING (dt, dataset)
 
 LOOKBACK_SLICE_SQL = """
 WITH p AS (
-  SELECT CAST(max(event_start) - INTERVAL 3 HOUR AS DATE) AS a FROM flow_session_events),
+  SELECT CAST(max(event_start) AS DATE) AS a FROM flow_session_events),
 l AS (
-  SELECT e.*, timezone('UTC', e.event_start) - INTERVAL 3 HOUR AS lt, p.a FROM flow_session_events e, p)
+  SELECT e.*, timezone('UTC', e.event_start) AS lt, p.a FROM flow_session_events e, p)
 SELECT event_id, dataset, session_id, user_id, event_start, event_type, screen, value, props, loaded_at,
        strftime(lt, '%Y%m%d') AS dt, strftime(lt, '%H') AS hr, strftime(lt, '%Y%m') AS ym,
        CAST(a - CAST(lt AS DATE) AS INTEGER) AS days_ago

@@ -131,7 +131,8 @@ def reception_archive_backfill(spark: SparkSession, root: str, start_at=None, en
 
 def write_index(rows: DataFrame, dest: str) -> None:
     """Replace a whole index table, laid out by ``(collection, dt)``."""
-    clustered(rows, ["collection", "dt"]).write.mode("overwrite").partitionBy("collection", "dt").parquet(dest)
+    writer = clustered(rows, ["collection", "dt"]).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("collection", "dt").parquet(dest)
 
 
 def reception_index_backfill(spark: SparkSession, root: str) -> DataFrame:

@@ -163,3 +163,14 @@ def test_dataset_copy_modes(spark, scratch):
         exports.dataset_copy(spark, src, f"{scratch}/dst", fmt="csv", replace=False)
     exports.dataset_copy(spark, src, f"{scratch}/dst", fmt="csv", replace=True)
     assert [tuple(r) for r in exports.read_copy(spark, f"{scratch}/dst", "csv", "id bigint, s string").collect()] == [(1, "a")]
+
+
+def test_load_takes_long_fields_carriage_returns_and_plain_numbers_only(spark):
+    # made-up lines with deliberately odd content
+    body = [b"1," + b"n" * 200_000 + b",01/02/2025,1.5", b"2,a\rb,,2", b"3,x,,1.5d", b"4,x,,NaN", b"5,x,,-1e3"]
+    rows = [("f", 1, b"id,name,d,amt"), *(("f", i, line) for i, line in enumerate(body, 2))]
+    report = load.tolerant_load(spark.createDataFrame(rows, "file_name string, line_no bigint, line binary"))
+    got = {r.line_no: r for r in report.collect()}
+    assert [got[i].status for i in range(2, 7)] == ["loaded", "loaded", "rejected", "rejected", "loaded"]
+    assert len(got[2].name) == 200_000 and got[3].name == "a\rb" and got[6].amt == -1000.0
+
