@@ -76,12 +76,15 @@ def frequent_shingles(texts: DataFrame, limit: int) -> np.ndarray:
 
 def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """The first fifth of a set, and one more; ``frequent`` is sorted and ``rank`` orders its shingles."""
-    order = np.zeros(len(shingles), np.int64)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-        order = np.where(frequent[at] == shingles, rank[at] + 1, 0)
-    mixed = mix(shingles)
-    return mixed[np.lexsort((mixed, order))][: len(shingles) - -(-4 * len(shingles) // 5) + 1]
+    many = len(shingles) - -(-4 * len(shingles) // 5) + 1
+    if not len(frequent):
+        return np.sort(mix(shingles))[:many]
+    at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
+    known = frequent[at] == shingles
+    rare = np.sort(mix(shingles[~known]))
+    if len(rare) < many:
+        rare = np.r_[rare, mix(shingles[known][np.argsort(rank[at[known]])])]
+    return rare[:many]
 
 
 def _find_keys(parts: int, common):
@@ -173,9 +176,9 @@ def join_regions(sets: list[np.ndarray], groups: np.ndarray) -> np.ndarray:
     """
     groups = groups.copy()
     sizes = np.array([len(s) for s in sets])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    codes = np.split(codes, np.cumsum(sizes)[:-1])
-    marked = np.zeros(sizes.sum(), bool)
+    elements = np.unique(np.concatenate(sets))
+    codes = [np.searchsorted(elements, s).astype(np.uint32) for s in sets]
+    marked = np.zeros(len(elements), bool)
     waiting = [np.arange(len(sets))]
     while waiting:
         region = waiting.pop()
@@ -188,7 +191,7 @@ def join_regions(sets: list[np.ndarray], groups: np.ndarray) -> np.ndarray:
         distances = np.empty((len(pivots), len(region)))
         for k, pivot in enumerate(pivots):
             marked[codes[pivot]] = True
-            common = np.add.reduceat(marked[elements].astype(np.int64), starts)
+            common = np.add.reduceat(marked[elements], starts, dtype=np.int64)
             marked[codes[pivot]] = False
             linked = groups[region[links(common, sizes[pivot], sizes[region])]]
             groups[np.isin(groups, linked)] = linked.min()
@@ -200,47 +203,39 @@ def join_regions(sets: list[np.ndarray], groups: np.ndarray) -> np.ndarray:
     return groups
 
 
-def _join_components(table: pa.Table) -> pa.Table:
-    """Groups of the documents in some candidate components."""
-    hashes = WordHashes()
-    component, doc = (np.array(table[name], np.int64) for name in ("component", "doc"))
-    order = np.lexsort((doc, component))
-    cuts = [*np.flatnonzero(np.r_[True, np.diff(component[order]) != 0]).tolist(), len(order)]
-    docs, found, texts = [], [], table["text"].combine_chunks()
-    for a, b in zip(cuts, cuts[1:], strict=False):
-        sets, ids, seen = [], [], {}
-        rows = order[a:b]
-        _, groups = np.unique(doc[rows], return_inverse=True)  # rows with one id are one document
-        for row, group in zip(rows.tolist(), groups.tolist(), strict=True):
-            shingles = shingle_hashes(hashes.of(lower_words(texts[row].as_py())), SHINGLE)
+def _join_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of the documents in some candidate components.
+
+    Texts pass by in a stream; what stays in memory is each distinct set, once.
+    """
+    hashes, components = WordHashes(), {}
+    for batch in batches:
+        component, doc = batch.column("component").to_pylist(), batch.column("doc").to_pylist()
+        for row, text in enumerate(batch.column("text")):
+            shingles = shingle_hashes(hashes.of(lower_words(text.as_py())), SHINGLE)
             if len(shingles):
-                same = seen.setdefault(shingles.tobytes(), len(sets))
-                if same == len(sets):
-                    sets.append(shingles)
-                ids.append((group, same))
-        if not sets:
-            continue
-        group, place = np.array(ids).T
+                places, owners = components.setdefault(component[row], ({}, []))
+                owners.append((doc[row], places.setdefault(shingles.tobytes(), len(places))))
+    hashes.clear()
+    while components:
+        places, owners = components.popitem()[1]
+        doc, place = np.array(owners, np.int64).T
+        ids, own = np.unique(doc, return_inverse=True)  # rows with one id are one document
         # a document and its set are one node each way; sets start in the group of their least document
-        start = np.full(len(sets), len(rows))
-        np.minimum.at(start, place, group)
-        merged = join_regions(sets, start)
+        start = np.full(len(places), len(ids))
+        np.minimum.at(start, place, own)
+        merged = join_regions([np.frombuffer(s, np.uint64) for s in places], start)
         while True:  # documents with several texts tie their sets together
-            least = np.full(len(rows), len(rows))
-            np.minimum.at(least, group, merged[place])
+            least = np.full(len(ids), len(ids))
+            np.minimum.at(least, own, merged[place])
             tied = merged.copy()
-            np.minimum.at(tied, place, least[group])
-            names = np.arange(len(rows) + 1)
+            np.minimum.at(tied, place, least[own])
+            names = np.arange(len(ids) + 1)
             np.minimum.at(names, merged, tied)
             if (names[merged] == merged).all():
                 break
             merged = names[merged]
-        ids_of = doc[rows]
-        distinct = np.unique(ids_of)
-        docs.append(distinct[group])
-        found.append(distinct[merged[place]])
-    joined = np.unique(np.stack([np.concatenate(docs), np.concatenate(found)], axis=1), axis=0) if docs else np.zeros((0, 2), np.int64)
-    return pa.table({"doc": pa.array(joined[:, 0], pa.int64()), "component": pa.array(joined[:, 1], pa.int64())})
+        yield pa.record_batch([pa.array(ids), pa.array(ids[least])], names=["doc", "component"])
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

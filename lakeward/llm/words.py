@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+FACTOR = np.uint64(0xD6E8FEB86659FD95)
 
 
 def lower_words(text: bytes | None) -> list[bytes]:
@@ -51,7 +52,8 @@ def shingle_hashes(word_hashes: np.ndarray, size: int = 5) -> np.ndarray:
     if n == 0:
         return word_hashes
     size = min(size, n)
-    rolled = np.zeros(n - size + 1, np.uint64)
-    for k in range(size):
-        rolled = mix(rolled ^ word_hashes[k : n - size + 1 + k])
+    rolled = word_hashes[: n - size + 1].copy()
+    for k in range(1, size):  # a polynomial of random hashes; it wraps at 64 bits
+        rolled *= FACTOR
+        rolled += word_hashes[k : n - size + 1 + k]
     return np.unique(rolled)
