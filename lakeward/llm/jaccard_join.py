@@ -173,13 +173,21 @@ def join_regions(sets: list[np.ndarray], groups: np.ndarray) -> np.ndarray:
     A region whose documents are in one group is done. Otherwise its pivots, from
     the smallest groups, are compared with all its documents, and the others go on
     in the pivots' Voronoi regions, or together where the windows overlap too much.
+    A set that has too few elements in common with all others together links with none.
     """
     groups = groups.copy()
     sizes = np.array([len(s) for s in sets])
-    elements = np.unique(np.concatenate(sets))
-    codes = [np.searchsorted(elements, s).astype(np.uint32) for s in sets]
-    marked = np.zeros(len(elements), bool)
-    waiting = [np.arange(len(sets))]
+    elements = np.concatenate(sets)
+    elements.sort()
+    elements = np.unique(elements[1:][elements[1:] == elements[:-1]])  # those of several sets
+    if not len(elements):
+        return groups
+    codes = []
+    for s in sets:
+        at = np.minimum(np.searchsorted(elements, s), len(elements) - 1)
+        codes.append(at[elements[at] == s].astype(np.uint32))
+    marked, shared = np.zeros(len(elements), bool), np.array([len(c) for c in codes])
+    waiting = [np.flatnonzero(links(shared, sizes, shared))]
     while waiting:
         region = waiting.pop()
         _, own, members = np.unique(groups[region], return_inverse=True, return_counts=True)
@@ -187,13 +195,13 @@ def join_regions(sets: list[np.ndarray], groups: np.ndarray) -> np.ndarray:
             continue
         order = np.argsort(members[own], kind="stable")
         pivots, rest = region[order[:PIVOTS]], region[order[PIVOTS:]]
-        elements, starts = np.concatenate([codes[i] for i in region]), np.cumsum(sizes[region]) - sizes[region]
+        elements, starts = np.concatenate([codes[i] for i in region]), np.cumsum(shared[region]) - shared[region]
         distances = np.empty((len(pivots), len(region)))
         for k, pivot in enumerate(pivots):
             marked[codes[pivot]] = True
             common = np.add.reduceat(marked[elements], starts, dtype=np.int64)
             marked[codes[pivot]] = False
-            linked = groups[region[links(common, sizes[pivot], sizes[region])]]
+            linked = np.append(groups[region[links(common, sizes[pivot], sizes[region])]], groups[pivot])
             groups[np.isin(groups, linked)] = linked.min()
             distances[k] = 1 - common / (sizes[pivot] + sizes[region] - common)
         if len(rest) > 1:
@@ -216,7 +224,7 @@ def _join_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if len(shingles):
                 places, owners = components.setdefault(component[row], ({}, []))
                 owners.append((doc[row], places.setdefault(shingles.tobytes(), len(places))))
-    hashes.clear()
+    hashes, batch, text = None, None, None  # regions need the memory
     while components:
         places, owners = components.popitem()[1]
         doc, place = np.array(owners, np.int64).T
