@@ -5,10 +5,10 @@ similarity of at least ``SIMILARITY``. The result names each document's group,
 the smallest id that links lead to.
 
 1. *Candidates.* With all shingles in one order, two sets that link share one of
-   their first fifths. Shingles that many documents hold come last in that order,
-   so a common passage doesn't make candidates of all documents around it.
-   Documents that share a shingle there are candidates of each other; all
-   others are certain not to link.
+   their first fifths, and ``k`` of their first fifths and ``k`` more. Shingles
+   that many documents hold come last in that order. Documents that share fewer
+   shingles there are certain not to link, so a passage in common doesn't make
+   candidates of long documents that differ otherwise.
 2. *Regions.* Candidates are joined as points of a metric space (the Jaccard
    distance is one). Pivots divide a set of documents into Voronoi regions. By
    the triangle inequality, a document can link into another region only if it
@@ -74,9 +74,14 @@ def frequent_shingles(texts: DataFrame, limit: int) -> np.ndarray:
     return np.array(top.column(0), np.int64).view(np.uint64)[::-1]
 
 
+def needed_keys(size: int | np.ndarray):
+    """How many keys a set of some size must share with one that is at least as large to be its candidate."""
+    return 1 + size // 20
+
+
 def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """The first fifth of a set, and one more; ``frequent`` is sorted and ``rank`` orders its shingles."""
-    many = len(shingles) - -(-4 * len(shingles) // 5) + 1
+    """The first fifth of a set and the needed keys more; ``frequent`` is sorted and ``rank`` orders its shingles."""
+    many = len(shingles) - -(-4 * len(shingles) // 5) + needed_keys(len(shingles))
     if not len(frequent):
         return np.sort(mix(shingles))[:many]
     at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
@@ -139,11 +144,13 @@ def _rows(rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(part, pa.int64()), pa.array(keys, pa.binary()), pa.array(docs, pa.binary())], names=["part", "keys", "docs"])
 
 
-def _candidate_links(table: pa.Table) -> pa.Table:
-    """Pairs of documents that have a key in common and may still link, given their sizes and the key's places.
+def _shared_keys(table: pa.Table) -> pa.Table:
+    """Pairs of documents that may still link, with the number of common keys found here and the number needed.
 
-    What stands before the first common key of two sets is in one of them only,
-    and two sets that link differ in at most a ninth of their joint size.
+    Pairs that are tied in any case need none. What stands before the first
+    common key of two sets is in one of them only, and two sets that link differ
+    in at most a ninth of their joint size, so later keys can't be among the
+    needed ones.
     """
     keys, entries, pairs = [np.zeros(0, "<u4")], [np.zeros(0, ENTRY)], [np.zeros((0, 2), "<i8")]
     for key, docs in zip(table["keys"], table["docs"], strict=True):
@@ -153,18 +160,33 @@ def _candidate_links(table: pa.Table) -> pa.Table:
         else:
             pairs.append(np.frombuffer(docs.as_py(), "<i8").reshape(-1, 2))
     key, entry = np.concatenate(keys), np.concatenate(entries)
-    order = np.lexsort((entry["size"], key))
+    order = np.lexsort((entry["doc"], entry["size"], key))
     key, entry = key[order], entry[order]
     doc, size, at = entry["doc"], entry["size"].astype(np.int64), entry["at"].astype(np.int64)
     starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, int)
     many = np.repeat(np.diff(np.r_[starts, len(key)]), np.diff(np.r_[starts, len(key)])) > PAIRED
+    chained = np.flatnonzero((key[1:] == key[:-1]) & (5 * size[:-1] >= 4 * size[1:]) & many[1:])
+    pairs.append(np.stack([doc[chained], doc[chained + 1]], axis=1))
+    certain = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
+    pairs, found, needed = [certain], [np.zeros(len(certain), int)], [np.zeros(len(certain), int)]
+    few = ~many
+    key, doc, size, at = key[few], doc[few], size[few], at[few]
+    held = [np.zeros((0, 3), "<i8")]
     for gap in range(1, PAIRED):
+        least = needed_keys(size[:-gap])
         close = (key[gap:] == key[:-gap]) & (5 * size[:-gap] >= 4 * size[gap:])
-        early = 9 * (at[gap:] + at[:-gap]) <= size[gap:] + size[:-gap]
-        rows = np.flatnonzero(close & (many[gap:] if gap == 1 else False) | close & early & ~many[gap:])
-        pairs.append(np.stack([doc[rows], doc[rows + gap]], axis=1))
-    found = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
-    return pa.table({"a": pa.array(found[:, 0], pa.int64()), "b": pa.array(found[:, 1], pa.int64())})
+        rows = np.flatnonzero(close & (9 * (at[gap:] + at[:-gap] - 2 * (least - 1)) <= size[gap:] + size[:-gap]))
+        held.append(np.stack([doc[rows], doc[rows + gap], least[rows]], axis=1))
+    held = np.concatenate(held)
+    held[:, :2].sort(axis=1)
+    held = held[np.lexsort((held[:, 2], held[:, 1], held[:, 0]))]
+    new = np.flatnonzero(np.r_[True, (held[1:, :2] != held[:-1, :2]).any(axis=1)]) if len(held) else np.zeros(0, int)
+    pairs.append(held[new, :2])
+    found.append(np.diff(np.r_[new, len(held)]))
+    needed.append(held[new, 2])
+    pairs = np.concatenate(pairs)
+    columns = (pairs[:, 0], pairs[:, 1], np.concatenate(found), np.concatenate(needed))
+    return pa.table([pa.array(c, pa.int64()) for c in columns], names=["a", "b", "found", "needed"])
 
 
 def join_regions(sets: list[np.ndarray], groups: np.ndarray) -> np.ndarray:
@@ -256,7 +278,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = 2 * (total // PART_BYTES // 2) + 3
     common = docs.sparkSession.sparkContext.broadcast(frequent_shingles(texts, FREQUENT))
     keys = texts.mapInArrow(_find_keys(parts, common), "part long, keys binary, docs binary")
-    edges = keys.groupBy("part").applyInArrow(_candidate_links, "a long, b long")
+    shared = keys.groupBy("part").applyInArrow(_shared_keys, "a long, b long, found long, needed long")
+    edges = shared.groupBy("a", "b").agg(F.sum("found").alias("found"), F.min("needed").alias("needed")).filter("found >= needed")
     regions = connected_components(edges)
     members = texts.join(regions, F.col("doc") == F.col("node")).select("doc", "component", "text")
     return members.groupBy(F.pmod(F.xxhash64("component"), F.lit(4 * parts)).alias("part")).applyInArrow(_join_components, "doc long, component long")

@@ -52,7 +52,7 @@ def test_equals_all_pairs(spark):
         assert {i: found.get(i, i) for i in expected} == expected
 
 
-def test_sets_that_link_share_a_key():
+def test_sets_that_link_share_the_needed_keys():
     rng = np.random.default_rng(1)
     for size in [*range(1, 80), 150, 400, 1_000, 3_000]:
         for _ in range(6):
@@ -63,7 +63,17 @@ def test_sets_that_link_share_a_key():
             frequent = np.unique(rng.choice(one, size // 2 + 1))
             rank = rng.permutation(len(frequent))
             if len(other) and jj.links(len(np.intersect1d(one, other)), len(one), len(other)):
-                assert len(np.intersect1d(jj.prefix_keys(one, frequent, rank), jj.prefix_keys(other, frequent, rank)))
+                shared = np.intersect1d(jj.prefix_keys(one, frequent, rank), jj.prefix_keys(other, frequent, rank))
+                assert len(shared) >= jj.needed_keys(min(len(one), len(other)))
+
+
+def test_a_common_passage_makes_no_candidates_of_long_texts(spark):
+    rng = random.Random(4)
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(3_000)) + " " + passage for _ in range(12)]
+    rows = [*enumerate(texts), (20, texts[3] + " end")]
+    found = jj.similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {(r.doc, r.component) for r in found} == {(3, 3), (20, 3)}
 
 
 def test_an_empty_table(spark):
