@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.session import list_files, path_exists
+from lakeward.session import list_files
 from lakeward.sources import exchange
 
 EXPORT_TABLE_PREFIX = "lakeward_export_"
@@ -65,7 +65,7 @@ def export_days(
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {parts}")
     cols = [c for c in df.columns if c != part_col]
     obs = Observation()
-    rows = df.where(F.col(part_col).isin(*days)).select(*cols, part_col)
+    rows = exchange.escape_markers(df.where(F.col(part_col).isin(*days)).select(*cols, part_col))
     id_sum = F.sum(F.col(id_col).cast("decimal(38,0)")) if id_col else F.lit(None).cast("decimal(38,0)")
     rows = rows.observe(
         obs, F.collect_set(F.col(part_col)).alias("days"), F.count(F.lit(1)).alias("rows"), id_sum.alias("id_sum")
@@ -90,14 +90,6 @@ def export_days(
     return int(stats["rows"]), stats["id_sum"]
 
 
-def read_export(spark: SparkSession, dest: str, schema: str, day: str) -> DataFrame:
-    """One exported day folder read back with the table's schema (empty when absent)."""
-    path = dest.rstrip("/") + "/" + day
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema).withColumn("dt", F.lit(day))
-    return exchange.read_csv(spark, path, schema).withColumn("dt", F.lit(day))
-
-
 def read_exports(spark: SparkSession, dest: str, schema: str, days: Sequence[str]) -> DataFrame:
     """Exported day folders as one DataFrame with ``dt`` taken from the folder name."""
     found = {f.rstrip("/").split("/")[-2] for f in list_files(spark, dest)}
@@ -105,7 +97,7 @@ def read_exports(spark: SparkSession, dest: str, schema: str, days: Sequence[str
     if not present:
         return spark.createDataFrame([], schema + ", dt string")
     paths = [dest.rstrip("/") + "/" + d for d in present]
-    df = exchange.csv_reader(spark, schema).csv(paths)
+    df = exchange.read_csv(spark, paths, schema)
     return df.withColumn("dt", F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{8})/[^/]*$", 1))
 
 
@@ -120,6 +112,8 @@ def dataset_copy(spark: SparkSession, src: str, dest: str, fmt: str = "parquet",
         df = spark.read.format(src_fmt).load(src)
     except AnalysisException as err:
         raise FileNotFoundError(f"source dataset {src} is missing") from err
+    if fmt == "csv":
+        df = exchange.escape_markers(df)
     writer = df.write.format(fmt).mode("overwrite" if replace else "errorifexists")
     if fmt == "csv":
         writer = writer.options(**exchange.CSV_OPTIONS, emptyValue='""', header="true")

@@ -51,19 +51,6 @@ def latest_per_key(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of index rows into current index rows of the same keys.
-
-    ``events`` is recomputed by the caller from the seen-id table; here the
-    newer event (event_time, then event_id) of each key wins.
-    """
-    both = current.unionByName(batch)
-    return both.groupBy("kind", "order_id").agg(
-        F.max_by(F.struct(*[c for c in ORDER_INDEX_COLUMNS if c not in ("kind", "order_id")]),
-                 F.struct("event_time", "event_id")).alias("_e")
-    ).select("kind", "order_id", "_e.*")
-
-
 def index_audit(expected: DataFrame, index: DataFrame) -> DataFrame:
     """Per kind: expected and indexed keys, missing, orphan and stale keys (event id differs)."""
     both = expected.select("kind", "order_id", "event_id", F.lit(1).alias("_x")).unionByName(

@@ -2,12 +2,11 @@
 
 Writes replace whole partitions and nothing else:
 
-* :func:`replace_partitions` uses dynamic partition overwrite, so only the
-  partitions that receive rows are replaced, in one job however many there
-  are. Rows are first clustered by partition (see :func:`clustered`). Requested partitions that come out empty are then overwritten with an
-  empty dataset, so a rerun of an empty day clears what an earlier run left.
-* :func:`replace_partition` overwrites a single partition's folder, which
-  clears it when ``df`` is empty.
+:func:`replace_partitions` uses dynamic partition overwrite, so only the
+partitions that receive rows are replaced, in one job however many there are.
+Rows are first clustered by partition (see :func:`clustered`). Requested
+partitions that come out empty are then overwritten with an empty dataset, so a
+rerun of an empty day clears what an earlier run left.
 
 Partition values are strings (``dt=20250915``); tables are always read back
 with an explicit schema so that ``dt`` stays a string with its leading zeros.
@@ -36,7 +35,6 @@ def replace_partitions(
     partition_cols: Sequence[str],
     clear: Iterable[Mapping[str, str]] = (),
     fmt: str = "parquet",
-    spread: int = 1,
 ) -> list[dict[str, str]]:
     """Overwrite the partitions of ``dest`` that ``df`` has rows for.
 
@@ -47,7 +45,7 @@ def replace_partitions(
     """
     cols = list(partition_cols)
     obs = Observation()
-    observed = clustered(df, cols, spread).observe(
+    observed = clustered(df, cols).observe(
         obs, F.collect_set(F.struct(*[F.col(c).cast("string") for c in cols])).alias("parts")
     )
     (
@@ -65,21 +63,15 @@ def replace_partitions(
     return written
 
 
-def clustered(df: DataFrame, partition_cols: Sequence[str], spread: int = 1) -> DataFrame:
+def clustered(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     """Cluster rows by their output partition before a partitioned write.
 
-    A hash repartition on the partition columns into the session's shuffle
-    partition count gives each output partition one file per ``spread``
-    instead of one file per input task, and keeps every task busy.
-    ``spread`` > 1 adds a hash of the whole row to the key, so that each
-    partition value is written by up to ``spread`` tasks: use it where one
-    day or hour may hold a large share of the rows.
+    Each output partition gets few files instead of one per input task. Adaptive
+    execution splits a partition that is larger than
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` over several tasks, so a
+    day or month with most of the rows isn't written by one, and joins small ones.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in partition_cols]
-    if spread > 1:
-        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
-    return df.repartition(n, *keys)
+    return df.hint("rebalance", *[F.col(c) for c in partition_cols])
 
 
 def clear_partitions(
@@ -109,11 +101,6 @@ def existing_partitions(spark: SparkSession, dest: str, partition_cols: Sequence
     return found
 
 
-def replace_partition(df: DataFrame, dest: str, spec: Mapping[str, str], fmt: str = "parquet") -> None:
-    """Overwrite one partition folder with ``df`` (its partition columns dropped)."""
-    df.drop(*spec.keys()).write.mode("overwrite").format(fmt).save(partition_path(dest, spec))
-
-
 def read_partitioned(spark: SparkSession, dest: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """A partitioned table with an explicit schema (partition columns included, in schema order)."""
     df = read_or_empty(spark, dest, schema, fmt, basePath=dest)

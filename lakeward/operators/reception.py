@@ -72,7 +72,7 @@ def write_extract(df: DataFrame, dest: str, partition_cols: Sequence[str] = ())
     """CSV with a header that reads back exactly with :data:`EXTRACT_SCHEMA`."""
     if partition_cols:
         df = clustered(df, partition_cols)
-    writer = df.write.mode("overwrite").options(**exchange.CSV_OPTIONS, emptyValue='""', header="true")
+    writer = exchange.escape_markers(df).write.mode("overwrite").options(**exchange.CSV_OPTIONS, emptyValue='""', header="true")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.csv(dest)
@@ -80,10 +80,7 @@ def write_extract(df: DataFrame, dest: str, partition_cols: Sequence[str] = ())
 
 def read_extract(spark: SparkSession, path: str, partition_cols: Sequence[str] = ()) -> DataFrame:
     schema = EXTRACT_SCHEMA + "".join(f", {c} string" for c in partition_cols)
-    reader = exchange.csv_reader(spark, schema, header=True)
-    if partition_cols:
-        reader = reader.option("basePath", path)
-    return reader.csv(path)
+    return exchange.read_csv(spark, path, schema, header=True, partition_cols=partition_cols)
 
 
 def with_hour_keys(df: DataFrame, time_col: str = "event_time") -> DataFrame:

@@ -4,13 +4,17 @@ Spark's CSV defaults trim spaces, cut timestamps to milliseconds, escape
 quotes with a backslash and read a quoted empty field as NULL. The options
 here keep text untrimmed, double quotes inside quoted fields, write
 timestamps with microseconds and zone, and mark NULL with ``\\N`` so it stays
-apart from empty text. A text value that is exactly ``\\N`` reads back as NULL;
-that is the one value the format cannot carry.
+apart from empty text. Text that looks like the marker gets one more backslash
+on writing and loses it on reading.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 NULL_MARKER = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -30,6 +34,18 @@ _WRITE_ONLY = {"emptyValue": '""'}
 _READ_ONLY = {"emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
+def escape_markers(df: DataFrame) -> DataFrame:
+    """Put one more backslash before text made of backslashes and an N, which could be taken for the NULL marker."""
+    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.when(F.col(f"`{c}`").rlike(r"^\\+N\z"), F.concat(F.lit("\\"), f"`{c}`")).otherwise(F.col(f"`{c}`")) for c in texts})
+
+
+def unescape_markers(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Undo :func:`escape_markers`; columns named in ``keep`` stay bare, so that filters on them still prune partitions."""
+    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType) and f.name not in keep]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), r"^\\(\\+N)\z", "$1") for c in texts})
+
+
 def write_csv(df: DataFrame, dest: str, header: bool = False, gzip: bool = True, mode: str = "overwrite") -> None:
     """Write ``df`` as CSV that :func:`read_csv` reads back unchanged.
 
@@ -37,7 +53,7 @@ def write_csv(df: DataFrame, dest: str, header: bool = False, gzip: bool = True,
     rather than coalescing: readers still get one task per file.
     """
     (
-        df.write.mode(mode)
+        escape_markers(df).write.mode(mode)
         .options(**CSV_OPTIONS, **_WRITE_ONLY)
         .option("header", str(header).lower())
         .option("compression", "gzip" if gzip else "none")
@@ -45,13 +61,15 @@ def write_csv(df: DataFrame, dest: str, header: bool = False, gzip: bool = True,
     )
 
 
-def csv_reader(spark: SparkSession, schema: str, header: bool = False) -> DataFrameReader:
-    return spark.read.schema(schema).options(**CSV_OPTIONS, **_READ_ONLY).option("header", str(header).lower())
-
+def read_csv(spark: SparkSession, path: str | list[str], schema: str, header: bool = False, partition_cols: Sequence[str] = ()) -> DataFrame:
+    """Read CSV written by :func:`write_csv` with an explicit schema.
 
-def read_csv(spark: SparkSession, path: str, schema: str, header: bool = False) -> DataFrame:
-    """Read CSV written by :func:`write_csv` with an explicit schema."""
-    return csv_reader(spark, schema, header).csv(path)
+    ``partition_cols`` names the columns of ``schema`` that are folders below ``path``.
+    """
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, **_READ_ONLY).option("header", str(header).lower())
+    if partition_cols:
+        reader = reader.option("basePath", path)
+    return unescape_markers(reader.csv(path), partition_cols)
 
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8", "timestampFormat": TIMESTAMP_FORMAT}

@@ -29,6 +29,17 @@ def test_replace_partitions_touches_only_its_days_and_clears_empty(spark, scratc
     assert sorted(os.listdir(f"{dest}/dt=20250903")) == before
 
 
+def test_a_large_partition_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(0, 200_000, 1, 8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("v"), F.lit("20250901").alias("dt"))
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(key, "1m")
+    try:
+        partitions.replace_partitions(rows, f"{scratch}/t", ["dt"])
+    finally:
+        spark.conf.unset(key)
+    assert len([f for f in os.listdir(f"{scratch}/t/dt=20250901") if f.endswith(".parquet")]) > 3
+
+
 def test_rerun_is_idempotent(spark, scratch):
     dest = f"{scratch}/t"
     df = spark.createDataFrame([(1, "a", "20250901"), (1, "a", "20250901")], SCHEMA)

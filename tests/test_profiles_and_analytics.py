@@ -2,8 +2,10 @@ import datetime as dt
 import math
 
 from oracle_helpers import duck
+from pyspark.sql import functions as F
 
 from lakeward.operators import analytics
+from lakeward.plans import analytics as analytics_jobs
 from lakeward.plans import audits
 from lakeward.sources.tables import GA_SESSIONS
 
@@ -53,3 +55,14 @@ def test_hits_explode_positions_and_empty_lists(spark):
     rows = [visit(1, 1, 1, paths=("/x", "/x", "/y")), visit(2, 1, 2, paths=())]
     out = [(r.visit_id, r.position, r.page_path, r.source) for r in analytics.hits_explode(spark.createDataFrame(rows, GA_SESSIONS)).collect()]
     assert sorted(out) == [(1, 1, "/x", None), (1, 2, "/x", None), (1, 3, "/y", None)]
+
+
+def test_monthly_table_is_stable_over_reruns(spark, scratch):
+    root, times = f"{scratch}/snapshot", ["2025-08-31 23:59:59", "2025-09-01 00:00:00", "2025-09-30 12:00:00"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "event_id bigint, event_time string")
+    rows.withColumn("event_time", F.col("event_time").cast("timestamp")).write.parquet(f"{root}/order_events.parquet")
+    for _ in range(2):
+        got = analytics_jobs.monthly_partition_layout(spark, root, f"{scratch}/months", "monthly_rerun")
+        assert {tuple(r) for r in got.collect()} == {("202508", 1), ("202509", 2)}
+    (table,) = [t.name for t in spark.catalog.listTables() if t.name.startswith("monthly_rerun")]
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 2

@@ -135,6 +135,7 @@ def test_csv_round_trip_is_exact(spark, scratch):
     rows = [
         (1, None, "", "  padded  ", 'quote " and, comma', "two\nlines", "ñandú 東京", dt.datetime(2025, 1, 1, 1, 2, 3, 456789, tzinfo=UTC), dt.date(2025, 1, 2), 0.1),
         (2, "x", None, "\\", '""', ",", "", None, None, None),
+        (3, "\\N", "\\\\N", "\\\\\\N", "\\n", "N", "\\N\n", None, None, None),
     ]
     schema = "id bigint, a string, b string, c string, d string, e string, f string, t timestamp, dd date, v double"
     df = spark.createDataFrame(rows, schema)
@@ -147,10 +148,10 @@ def test_export_days_leaves_other_days(spark, scratch):
     schema = "id bigint, s string, dt string"
     dest = f"{scratch}/exp"
     exports.export_days(spark.createDataFrame([(1, "a", "20250901"), (2, "b", "20250902")], schema), dest, ["20250901", "20250902"])
-    rows, ids = exports.export_days(spark.createDataFrame([(3, "c", "20250901")], schema), dest, ["20250901"], id_col="id")
+    rows, ids = exports.export_days(spark.createDataFrame([(3, "\\N", "20250901")], schema), dest, ["20250901"], id_col="id")
     assert (rows, int(ids)) == (1, 3)
     back = exports.read_exports(spark, dest, "id bigint, s string", ["20250901", "20250902", "20250903"])
-    assert sorted(tuple(r) for r in back.collect()) == [(2, "b", "20250902"), (3, "c", "20250901")]
+    assert sorted(tuple(r) for r in back.collect()) == [(2, "b", "20250902"), (3, "\\N", "20250901")]
 
 
 def test_dataset_copy_modes(spark, scratch):

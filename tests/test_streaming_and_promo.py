@@ -47,6 +47,21 @@ def test_reception_index_stream_equals_batch_after_restart(spark, scratch):
     assert sorted(r.event_id for r in got.collect()) == [1, 2, 3, 7]
 
 
+def test_an_event_redelivered_with_another_time_is_indexed_once(spark, scratch):
+    first = [(9, "ERROR", 1, 7, 70, None, None, T0, "{}", "r"), rec(1, "ERROR", 1, 0, 10)]
+    second = [rec(9, "ERROR", 1, 3 * 1440, 26 * 3600), rec(1, "ERROR", 1, 1440, 27 * 3600)]
+    dest = run_chunks(spark, scratch, indexes.start_reception_index, [first, second], RECEPTION_EVENTS)
+    rows = indexes.read_reception_index(spark, dest).select("event_id", "event_time").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, T0.replace(tzinfo=None)), (9, None)]
+
+
+def test_freshness_counts_late_redeliveries_once_in_wide_windows(spark, scratch):
+    first = [rec(1, "ERROR", 1, 0, 10), rec(2, "ERROR", 1, 0, 2 * 3600)]
+    second = [rec(1, "ERROR", 1, 0, 26 * 3600), rec(3, "ERROR", 1, 0, 3 * 3600)]
+    dest = run_chunks(spark, scratch, indexes.start_index_freshness, [first, second], RECEPTION_EVENTS, width="6 hours")
+    assert [(r.window_start, r.events) for r in indexes.read_index_freshness(spark, dest).collect()] == [(T0.replace(tzinfo=None), 3)]
+
+
 def test_heartbeat_stream_updates_windows(spark, scratch):
     first, second = feed_rows()
     dest = run_chunks(spark, scratch, indexes.start_heartbeat_index, [first, second], RECEPTION_EVENTS)
