@@ -34,6 +34,7 @@ REACH = WINDOW - 1  # a long string around an anchor begins at most so many byte
 CONTEXT = LENGTH + REACH
 FLUSH_BYTES = 32_000_000
 PART_BYTES = 32_000_000
+SORTED_ROWS = 16_384  # surroundings whose suffixes are sorted at once; each takes about 3 kB
 SHALLOW_WORDS = 4  # eight-byte steps of the multikey sort before tries take over
 
 BASE = 0x9E3779B97F4A7C15
@@ -301,10 +302,19 @@ def _fetch_contexts(parts: int):
     return fetch
 
 
-def context_spans(rows: np.ndarray) -> np.ndarray:
-    """Removed spans of surroundings that share a long string with a smaller document."""
-    if not len(rows):
-        return np.zeros(0, SPAN)
+def context_spans(rows: np.ndarray, at_once: int = SORTED_ROWS) -> np.ndarray:
+    """Removed spans of surroundings that share a long string with a smaller document.
+
+    Equal strings have the same anchor, so whole anchors are handled a few at a time.
+    """
+    rows = rows[np.argsort(rows["anchor"], kind="stable")]
+    starts = np.flatnonzero(_groups(rows["anchor"]))
+    cuts = [*starts[_groups(starts // at_once)].tolist(), len(rows)]
+    spans = [merge_spans(_suffix_spans(rows[a:b])) for a, b in zip(cuts, cuts[1:], strict=False)]
+    return np.concatenate([np.zeros(0, SPAN), *spans])
+
+
+def _suffix_spans(rows: np.ndarray) -> np.ndarray:
     at, size = rows["at"].astype(np.int64), rows["size"].astype(np.int64)
     offsets = np.arange(WINDOW)
     begin = at[:, None] - REACH + offsets

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from lakeward.llm import repeated_passages as rp
@@ -59,3 +60,20 @@ def test_blind_trie_orders_and_groups_keys():
     groups = [[keys[m] for m in members] for members in trie.ordered()]
     assert [g[0] for g in groups] == sorted(set(keys))
     assert all(len(set(g)) == 1 for g in groups)
+
+
+def test_surroundings_sorted_in_slices_give_the_same_spans():
+    rng = np.random.default_rng(5)
+    shared, rows = rng.integers(97, 123, 90).astype(np.uint8).tobytes(), []
+    for doc in range(40):
+        text = rng.integers(97, 123, 30).astype(np.uint8).tobytes() + shared[doc % 7 :] + rng.integers(97, 123, 30).astype(np.uint8).tobytes()
+        at, anchor, around = rp.anchors(text)
+        own = np.zeros(len(at), rp.CONTEXT_ROW)
+        own["anchor"], own["around"], own["doc"], own["at"], own["size"] = anchor & np.uint64(0xFFFFFFFF), around, doc, at, len(text)
+        padded = np.frombuffer(bytes(rp.REACH) + text + bytes(rp.LENGTH), np.uint8)
+        own["bytes"] = padded[at[:, None] + np.arange(rp.CONTEXT)]
+        rows.append(own)
+    rows = np.concatenate(rows)
+    whole = rp.merge_spans(rp.context_spans(rows))
+    assert len(whole) == 39
+    assert (rp.merge_spans(rp.context_spans(rows, 5)) == whole).all()
