@@ -1,16 +1,16 @@
 """Language-model scores from Brown's class-based bigrams.
 
-Exchange clustering sorts word units into classes: a unit moves to the class
-that makes the class bigrams of the corpus likeliest, until few units move. A
-text's probability is the product of class transitions and word emissions.
+Every word has a class of its own choice: the one that makes the words beside it
+likeliest. The commonest words are dealt by exchange clustering; then all words
+move in sweeps by the classes of their neighbours. A text's probability is the
+product of class transitions and of each word's share of its class.
 
-The commonest words are units of their own; all others are grouped by their last
-bytes, and a word's share of its group follows its smoothed count. So the
-class model has the same size for any corpus, while counts cover every word:
-those of ``common`` words are broadcast, rarer ones are joined.
+Counts and classes of the ``common`` words are broadcast. Those of rarer words,
+whose number grows with the corpus, stay in a table and are joined.
 
 Texts are lower-cased (A-Z) and end with one end token. Null texts are empty and
-consist of that token. Unknown words have count 0 in their group.
+consist of that token. Words that training has not seen have count 0 in the class
+that holds the most rare words.
 """
 
 from __future__ import annotations
@@ -28,32 +28,28 @@ from lakeward.llm.words import lower_words
 from lakeward.session import run_dir
 
 END = b"\n"  # no word holds white space
-ENDING_BYTES = 3
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``common``: words with broadcast counts; ``words`` and ``endings``: units to cluster; ``classes`` of them."""
+    """``common``: words with broadcast counts; ``first``: words dealt by exchange at the start; ``rounds`` of rare words."""
 
     common: int = 100_000
-    words: int = 320
-    endings: int = 191
+    first: int = 512
     classes: int = 24
     sweeps: int = 12
+    rounds: int = 2
 
 
 @dataclass
 class Model:
-    counts: DataFrame  # word, n: every training token
+    rare: DataFrame  # word, n, class: every training word that is not common
     tokens: int
     distinct: int
-    common: dict[bytes, int]
-    units: dict[bytes, int]  # clustered words
-    endings: dict[bytes, int]  # word groups; unit 0 has all other words
-    group_log: np.ndarray  # log10 of what a word's count is divided by, 0 for clustered words
-    emission: np.ndarray
+    common: dict[bytes, tuple[int, int]]  # count and class
+    unseen: int  # class of words without a count
+    class_log: np.ndarray  # log10 of what a word's count + 1 is divided by
     transition: np.ndarray
-    class_of: np.ndarray
 
 
 def word_counts(docs: DataFrame, text: str) -> DataFrame:
@@ -74,35 +70,122 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(F.col(text).cast("binary")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def unit_of(word: bytes, units: dict[bytes, int], endings: dict[bytes, int]) -> int:
-    found = units.get(word)
-    return endings.get(word[-ENDING_BYTES:], 0) if found is None else found
+def contexts(docs: DataFrame, text: str, codes: dict[bytes, int]) -> DataFrame:
+    """Neighbouring words; a text begins after an end token.
 
+    Pairs of common words have their codes ``before`` and ``after`` and a count ``n``. Each rare ``word`` has a row
+    for every place, with the codes beside it (-1 for a rare word) and the rare word that comes ``next``, if any.
+    """
+    size, shared = max(len(codes), 1), docs.sparkSession.sparkContext.broadcast(codes)
+    names = ["word", "before", "after", "next", "n"]
+
+    def pack(rare: list, pairs: list[np.ndarray]) -> pa.RecordBatch:
+        pair, n = np.unique(np.concatenate([np.zeros(0, np.int64), *pairs]), return_counts=True)
+        word, before, after, following = zip(*rare) if rare else ((), (), (), ())
+        column = lambda own, kind, other: pa.concat_arrays([pa.array(own, kind), other])
+        none = pa.nulls(len(pair), pa.binary())
+        return pa.record_batch(
+            [column(word, pa.binary(), none), column(before, pa.int32(), pa.array((pair // size).astype(np.int32))),
+             column(after, pa.int32(), pa.array((pair % size).astype(np.int32))), column(following, pa.binary(), none),
+             column(np.ones(len(rare), np.int64), pa.int64(), pa.array(n.astype(np.int64)))], names=names)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, rare, pairs, held = shared.value, [], [], 0
+        for batch in batches:
+            for value in batch.column(0):
+                words = [END, *lower_words(value.as_py()), END]
+                ids = np.fromiter((code.get(w, -1) for w in words), np.int64, len(words))
+                left, right = ids[:-1], ids[1:]
+                both = (left >= 0) & (right >= 0)
+                pairs.append(left[both] * size + right[both])
+                at = np.flatnonzero(ids < 0)
+                for i, before, after in zip(at.tolist(), ids[at - 1].tolist(), ids[at + 1].tolist()):
+                    rare.append((words[i], before, after, words[i + 1] if after < 0 else None))
+                held += len(words)
+                if held > 3_000_000:
+                    yield pack(rare, pairs)
+                    rare, pairs, held = [], [], 0
+        yield pack(rare, pairs)
+
+    return docs.select(F.col(text).cast("binary")).mapInArrow(find, "word binary, before int, after int, next binary, n long")
+
+
+def _summed(rows: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """A table from rows of ``slot, n``; it has as many numbers as ``shape`` says, whatever the corpus."""
+    found = rows.toArrow()
+    return np.bincount(found["slot"].to_numpy(), found["n"].to_numpy(), shape[0] * shape[1]).reshape(shape)
+
+
+def _nonzero(total: np.ndarray) -> pa.RecordBatch:
+    slots = np.flatnonzero(total)
+    return pa.record_batch([pa.array(slots), pa.array(total[slots].astype(np.int64))], names=["slot", "n"])
 
-def unit_bigrams(docs: DataFrame, text: str, units: dict[bytes, int], endings: dict[bytes, int]) -> np.ndarray:
-    """How often one unit follows another; a text begins after an end token."""
-    size = len(units) + len(endings) + 1
+
+def beside_common(links: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
+    """Per common word, how often each class comes after it, then how often before it, among common words."""
+    size, width = len(class_of), 2 * classes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, known = np.zeros(size * size, np.int64), {}
+        total = np.zeros(size * width)
         for batch in batches:
-            for value in batch.column(0):
-                words = [END, *lower_words(value.as_py()), END]
-                if len(known) > 400_000:
-                    known.clear()
-                for word in words:
-                    if word not in known:
-                        known[word] = unit_of(word, units, endings)
-                ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-                np.add.at(total, ids[:-1] * size + ids[1:], 1)
-        pairs = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(pairs), pa.array(total[pairs])], names=["pair", "n"])
-
-    rows = docs.select(F.col(text).cast("binary")).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n"))
-    table = np.zeros(size * size)
-    for pair, n in rows.collect():  # at most size * size rows
-        table[pair] = n
-    return table.reshape(size, size)
+            word, near, n = (batch.column(i).to_numpy() for i in range(3))
+            kind = class_of[near % size]
+            known = kind >= 0
+            slots = word.astype(np.int64) * width + near // size * classes + kind
+            np.add.at(total, slots[known], n[known])
+        yield _nonzero(total)
+
+    return _summed(links.mapInArrow(count, "slot long, n long"), (size, width))
+
+
+def beside_rare(rare: DataFrame, size: int, classes: int) -> np.ndarray:
+    """Per common word, how often rare words of each class come after it, then before it."""
+    width = 2 * classes
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * width)
+        for batch in batches:
+            kind = batch.column(0).to_numpy()
+            for column, shift in ((1, 0), (2, classes)):  # a word after the common one, or before it
+                codes = batch.column(column)
+                slots = codes.flatten().to_numpy().astype(np.int64) * width + shift + np.repeat(kind, codes.value_lengths().to_numpy())
+                np.add.at(total, slots, 1)
+        yield _nonzero(total)
+
+    rows = rare.select("class", "befores", "afters").mapInArrow(count, "slot long, n long")
+    return _summed(rows.groupBy("slot").agg(F.sum("n").alias("n")), (size, width))
+
+
+def likeness(pairs: np.ndarray) -> np.ndarray:
+    """What one neighbour adds to the log likelihood of a word in each class: a row per class after it, then before it."""
+    smooth = pairs + 0.1
+    after = np.log(smooth / smooth.sum(axis=1, keepdims=True))
+    before = np.log(smooth / smooth.sum(axis=0, keepdims=True))
+    return np.concatenate([after.T, before])
+
+
+def class_pairs(class_of: np.ndarray, near: np.ndarray, far: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """How often one class follows another, over all neighbours in the corpus whose classes are known."""
+    classes, known = len(rare), class_of >= 0
+    member = np.eye(classes)[class_of[known]]
+    return member.T @ (near + far)[known, :classes] + far[known, classes:].T @ member + rare
+
+
+def choose_rare(words: DataFrame, class_of: np.ndarray, gains: np.ndarray) -> DataFrame:
+    """``words`` with the ``class`` that fits their neighbours best; ``far`` has the class slots of rare neighbours."""
+    classes = gains.shape[1]
+
+    @F.arrow_udf("int")
+    def best(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for befores, afters, far in batches:
+            seen = np.zeros(len(befores) * 2 * classes)
+            for codes, shift in ((afters, 0), (befores, classes), (far, None)):
+                slots = codes.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+                rows = np.repeat(np.arange(len(codes)), codes.value_lengths().to_numpy(zero_copy_only=False))
+                np.add.at(seen, rows * 2 * classes + (slots if shift is None else class_of[slots] + shift), 1)
+            yield pa.array((seen.reshape(-1, 2 * classes) @ gains).argmax(axis=1).astype(np.int32))
+
+    return words.select("word", "n", "befores", "afters", best("befores", "afters", "far").alias("class"))
 
 
 def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarray:
@@ -142,42 +225,69 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarr
 
 def fit(docs: DataFrame, text: str = "text", settings: Settings = Settings()) -> Model:
     """Learn from every text of ``docs``."""
-    spark = docs.sparkSession
-    path = run_dir(spark, "word-counts")
-    word_counts(docs, text).write.parquet(path)
-    counts = spark.read.parquet(path)
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    spark, classes = docs.sparkSession, settings.classes
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = run_dir(spark, name)
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    counts = stored(word_counts(docs, text), "word-counts")
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = {bytes(r.word): r.n for r in counts.orderBy(F.desc("n"), "word").limit(settings.common).toLocalIterator()}
-    top = list(common)[: settings.words]
-    ending = F.substring("word", -ENDING_BYTES, ENDING_BYTES)
-    groups = counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words"))
-    largest = groups.orderBy(F.desc("n"), "ending").limit(settings.endings).collect()
-    endings = {bytes(r.ending): i for i, r in enumerate(largest, 1)}
-    units = {word: i for i, word in enumerate(top, len(endings) + 1)}
-    # tokens and words of each group, without the words that are units of their own
-    held = np.zeros((len(endings) + 1, 2))
-    held[0] = total
-    for i, r in enumerate(largest, 1):
-        held[i] += (r.n, r.words)
-        held[0] -= (r.n, r.words)
-    for word in top:
-        held[endings.get(word[-ENDING_BYTES:], 0)] -= (common[word], 1)
-    bigrams = unit_bigrams(docs, text, units, endings)
-    class_of = exchange_classes(bigrams, settings.classes, settings.sweeps)
-    member = np.eye(settings.classes)[class_of]
-    seen = bigrams.sum(axis=0) + 1
-    pairs = member.T @ bigrams @ member + 0.1
+    size = max(len(common), 1)
+    found = stored(contexts(docs, text, {word: i for i, word in enumerate(common)}), "word-contexts")
+    pairs = found.filter("word IS NULL")
+    links = pairs.select(F.col("before").alias("word"), F.col("after").alias("near"), "n").union(
+        pairs.select("after", F.col("before") + size, "n")
+    )
+    links = stored(links.repartition("word").groupBy("word", "near").agg(F.sum("n").alias("n")), "common-neighbours")
+    places = found.filter("word IS NOT NULL")
+    beside = lambda side: F.collect_list(F.when(F.col(side) >= 0, F.col(side))).alias(f"{side}s")
+    words = stored(places.groupBy("word").agg(F.count("*").alias("n"), beside("before"), beside("after")), "rare-neighbours")
+    touching = places.filter("next IS NOT NULL").select("word", "next")
+
+    first = min(settings.first, size)
+    start = np.zeros((first, first))
+    for r in links.filter((F.col("word") < first) & (F.col("near") < first)).collect():  # at most first * first rows
+        start[r.word, r.near] = r.n
+    class_of = np.full(size, -1)
+    class_of[:first] = exchange_classes(start, classes, settings.sweeps)
+    far, between = np.zeros((size, 2 * classes)), np.zeros((classes, classes))
+    rare, slots = None, words.select("word", F.array().cast("array<int>").alias("far")).limit(0)
+    for _ in range(settings.rounds):
+        for _ in range(settings.sweeps):
+            near = beside_common(links, class_of, classes)
+            best = ((near + far) @ likeness(class_pairs(class_of, near, far, between))).argmax(axis=1)
+            moved, class_of = np.count_nonzero(best != class_of), best
+            if moved <= size // 200:
+                break
+        near = beside_common(links, class_of, classes)
+        gains = likeness(class_pairs(class_of, near, far, between))
+        known = words.join(slots, "word", "left").withColumn("far", F.coalesce("far", F.array().cast("array<int>")))
+        rare = stored(choose_rare(known, class_of, gains), "rare-classes")
+        far = beside_rare(rare, size, classes)
+        kinds = rare.select("word", "class")
+        joined = touching.join(kinds, "word").join(kinds.select(F.col("word").alias("next"), F.col("class").alias("then")), "next")
+        joined = stored(joined, "rare-pairs")
+        between = _summed(joined.groupBy((F.col("class") * classes + F.col("then")).alias("slot")).agg(F.count("*").alias("n")), between.shape)
+        slots = joined.select("word", F.col("then").alias("slot")).union(joined.select("next", F.col("class") + classes))
+        slots = slots.groupBy("word").agg(F.collect_list("slot").alias("far"))
+    followed = class_pairs(class_of, near, far, between) + 0.1
+    held = np.ones(classes)  # one count is left for unseen words
+    np.add.at(held, class_of[: len(common)], np.fromiter(common.values(), np.int64, len(common)) + 1)
+    rare_words = np.zeros(classes)
+    for r in rare.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        held[r["class"]] += r.n + r.words
+        rare_words[r["class"]] = r.words
     return Model(
-        counts=counts,
-        tokens=total[0],
-        distinct=total[1],
-        common=common,
-        units=units,
-        endings=endings,
-        group_log=np.r_[np.log10(held.sum(axis=1) + 1), np.zeros(len(units))],
-        emission=np.log10(seen / (member.T @ seen)[class_of]),
-        transition=np.log10(pairs / pairs.sum(axis=1, keepdims=True)),
-        class_of=class_of,
+        rare=rare.select("word", "n", "class"),
+        tokens=tokens,
+        distinct=distinct,
+        common={word: (n, int(kind)) for (word, n), kind in zip(common.items(), class_of)},
+        unseen=int(rare_words.argmax()),
+        class_log=np.log10(held),
+        transition=np.log10(followed / followed.sum(axis=1, keepdims=True)),
     )
 
 
@@ -188,57 +298,65 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     (by smoothed word counts alone) and ``class_score`` (by the class model).
     """
     spark = docs.sparkSession
-    frozen = {k: v for k, v in vars(model).items() if k != "counts"}
-    shared = spark.sparkContext.broadcast(frozen)
-    parts = "struct<n_tokens:long,n_known:long,count_logs:double,class_score:double,group_logs:double,rare:array<struct<word:binary,n:long>>>"
-    part_kind = pa.struct(
-        [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("count_logs", pa.float64()), ("class_score", pa.float64()), ("group_logs", pa.float64()),
-         ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))]
-    )
+    shared = spark.sparkContext.broadcast(model.common)
+    transition, class_log, unseen = model.transition, model.class_log, model.unseen
+    place = pa.struct([("at", pa.int32()), ("left", pa.int32()), ("right", pa.int32()), ("word", pa.binary())])
+    part_kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("count_logs", pa.float64()), ("class_score", pa.float64()), ("rare", pa.list_(place))])
+    parts = "struct<n_tokens:long,n_known:long,count_logs:double,class_score:double,rare:array<struct<at:int,left:int,right:int,word:binary>>>"
 
     @F.arrow_udf(parts)
     def local_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        m = shared.value
-        common, transition, class_of = m["common"], m["transition"], m["class_of"]
-        # log10(count + 1) and unit of the common words
-        known = {w: (np.log10(n + 1), unit_of(w, m["units"], m["endings"])) for w, n in common.items()}
-        first_group_unit = len(m["endings"]) + 1
+        known = {w: (np.log10(n + 1), kind) for w, (n, kind) in shared.value.items()}
+        other, end = (0.0, -1), known.get(END, (0.0, unseen))[1]
         for texts in batches:
             rows = []
             for value in texts:
                 words = [*lower_words(value.as_py()), END]
-                rare = Counter(w for w in words if w not in known)
-                local = {w: (0.0, unit_of(w, m["units"], m["endings"])) for w in rare}
-                logs, ids = np.array([known.get(w) or local[w] for w in words]).T
-                ids = ids.astype(np.int64)
-                classes = class_of[np.r_[m["units"].get(END, 0), ids]]
-                grouped = ids < first_group_unit
+                logs, kinds = np.array([known.get(w, other) for w in words]).T
+                kinds = np.r_[end, kinds.astype(np.int64), -1]  # nothing follows the end token
+                left, right = kinds[:-2], kinds[1:-1]
+                both, at = (left >= 0) & (right >= 0), np.flatnonzero(right < 0)
                 rows.append(
                     {
                         "n_tokens": len(words),
-                        "n_known": len(words) - rare.total(),
+                        "n_known": len(words) - len(at),
                         "count_logs": logs.sum(),
-                        "class_score": transition[classes[:-1], classes[1:]].sum() + m["emission"][ids].sum() - m["group_log"][ids].sum(),
-                        "group_logs": logs[grouped].sum(),
-                        "rare": [{"word": w, "n": n} for w, n in rare.items()],
+                        "class_score": transition[left[both], right[both]].sum() + (logs - class_log[right])[right >= 0].sum(),
+                        "rare": [
+                            {"at": i, "left": a, "right": b, "word": words[i]} for i, a, b in zip(at.tolist(), left[at].tolist(), kinds[at + 2].tolist())
+                        ],
                     }
                 )
             yield pa.array(rows, part_kind)
 
+    @F.arrow_udf("double")
+    def rare_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Transitions into and out of the rare words of a text, in order, and their shares of their classes."""
+        for places in batches:
+            flat = places.flatten()
+            left, right, kind, n = (flat.field(name).to_numpy(zero_copy_only=False) for name in ("left", "right", "class", "n"))
+            left = np.where(left < 0, np.roll(kind, 1), left)  # the word before is rare too
+            value = transition[left, kind] + np.where(right < 0, 0, transition[kind, right]) + np.log10(n + 1) - class_log[kind]
+            rows = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy(zero_copy_only=False))
+            yield pa.array(np.bincount(rows, value, len(places)))
+
     path = run_dir(spark, "language-scores")
     others = F.struct(F.lit(0).alias("_"), *(F.col(c) for c in docs.columns if c != text)).alias("row")
     docs.select(others, local_parts(F.col(text).cast("binary")).alias("lm"), F.monotonically_increasing_id().alias("id")).write.parquet(path)
     scored = spark.read.parquet(path)
-    rare = scored.select("id", F.explode("lm.rare").alias("r")).select("id", "r.word", F.col("r.n").alias("times"))
-    found = rare.join(model.counts, "word").groupBy("id").agg(
-        F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs")
+    rare = scored.select("id", F.explode("lm.rare").alias("r")).select("id", "r.*").join(model.rare, "word", "left")
+    count = F.coalesce("n", F.lit(0))
+    entry = F.struct("at", "left", "right", F.coalesce("class", F.lit(unseen)).alias("class"), count.alias("n"))
+    found = rare.groupBy("id").agg(
+        F.count("n").alias("more_known"), F.sum(F.log10(count + 1)).alias("more_logs"), F.array_sort(F.collect_list(entry)).alias("places")
     )
+    found = found.select("id", "more_known", "more_logs", rare_score("places").alias("more_score"))
     more = lambda name: F.coalesce(F.col(name), F.lit(0))
     lm: Column = F.struct(
         F.col("lm.n_tokens"),
         (F.col("lm.n_known") + more("more_known")).alias("n_known"),
         (F.col("lm.count_logs") + more("more_logs") - F.col("lm.n_tokens") * F.log10(F.lit(float(model.tokens + model.distinct + 1)))).alias("word_score"),
-        (F.col("lm.class_score") + F.col("lm.group_logs") + more("more_logs")).alias("class_score"),
+        (F.col("lm.class_score") + more("more_score")).alias("class_score"),
     )
     out = scored.join(found, "id", "left").select("row", lm.alias("lm"))
     return out.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != text), "lm")

@@ -8,7 +8,7 @@ import numpy as np
 
 from lakeward.llm import class_ngrams as cn
 
-SMALL = cn.Settings(common=30, words=12, endings=5, classes=4)
+SMALL = cn.Settings(common=20, first=12, classes=4)
 
 
 def made_docs():
@@ -40,14 +40,38 @@ def test_next_word_probabilities_add_up_to_one(spark):
     docs = spark.createDataFrame(made_docs(), "doc_id long, text string, n long")
     model = cn.fit(docs, settings=SMALL)
     assert np.allclose((10**model.transition).sum(axis=1), 1)
-    emitted = np.zeros(SMALL.classes)
-    np.add.at(emitted, model.class_of, 10**model.emission)
-    assert np.allclose(emitted[np.unique(model.class_of)], 1)
-    shares = Counter()
-    for r in model.counts.collect():
-        unit = cn.unit_of(bytes(r.word), model.units, model.endings)
-        shares[unit] += 1 if bytes(r.word) in model.units else (r.n + 1) / 10 ** model.group_log[unit]
-    assert all(share <= 1 + 1e-9 for share in shares.values())
+    words = [*model.common.values(), *((r.n, r["class"]) for r in model.rare.collect())]
+    assert len(words) == model.distinct and sum(n for n, _ in words) == model.tokens
+    shares = np.ones(SMALL.classes)  # unseen words
+    for n, kind in words:
+        shares[kind] += n + 1
+    assert np.allclose(shares / 10**model.class_log, 1)
+
+
+def test_rare_words_take_the_class_of_their_neighbours_not_of_their_ending(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(400):  # every rare word ends alike and stands where either a colour or a deed stands
+        colour, deed = rng.choice(["red", "blue", "green"]), rng.choice(["runs", "sings", "waits"])
+        rows.append((i, f"the {f'c{i}xyz' if i % 8 == 0 else colour} fox {f'd{i}xyz' if i % 8 == 4 else deed} now"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = cn.fit(docs, settings=cn.Settings(common=10, first=10, classes=6))
+    kinds = {side: {r["class"] for r in model.rare.collect() if bytes(r.word).startswith(side)} for side in (b"c", b"d")}
+    assert len(kinds[b"c"]) == len(kinds[b"d"]) == 1 and kinds[b"c"] != kinds[b"d"]
+
+
+def test_class_scores_follow_the_classes_of_every_word(spark):
+    docs = spark.createDataFrame(made_docs(), "doc_id long, text string, n long")
+    model = cn.fit(docs.filter("doc_id < 100"), settings=SMALL)
+    known = model.common | {bytes(r.word): (r.n, r["class"]) for r in model.rare.collect()}
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    for r in cn.score(docs, model).collect():
+        total, last = 0.0, known[cn.END][1]
+        for word in [*texts[r.doc_id].lower().encode().split(), cn.END]:
+            n, kind = known.get(word, (0, model.unseen))
+            total += model.transition[last, kind] + math.log10(n + 1) - model.class_log[kind]
+            last = kind
+        assert abs(r.lm.class_score - total) < 1e-6
 
 
 def test_an_empty_corpus(spark):
