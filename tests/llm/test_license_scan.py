@@ -1,6 +1,9 @@
 """License scans against a plain word-by-word search, and the rules' order."""
 
 import re
+from re import _parser as sre
+
+from pyspark.sql import functions as F
 
 from lakeward.llm import jobs, license_scan
 
@@ -36,5 +39,47 @@ def test_phrases_equal_a_plain_search(spark, scratch):
     assert out[13].labels == "" and out[13].score == 0
 
 
-def test_there_are_hundreds_of_rules():
-    assert len(license_scan.rules()) > 200 and all(re.compile(pattern) for _, _, pattern, _ in license_scan.rules())
+def spelled(pattern):
+    """Every text that a pattern of literals, choices and optional parts matches."""
+
+    def texts(nodes):
+        out = [""]
+        for kind, value in nodes:
+            if kind is sre.LITERAL:
+                ends = [chr(value)]
+            elif kind is sre.IN:
+                ends = [chr(c) for k, v in value for c in (range(v[0], v[1] + 1) if k is sre.RANGE else [v])]
+            elif kind is sre.BRANCH:
+                ends = [text for branch in value[1] for text in texts(branch)]
+            elif kind is sre.SUBPATTERN:
+                ends = texts(value[3])
+            else:
+                ends = ["", *texts(value[2])]
+            out = [start + end for start in out for end in ends]
+        return out
+
+    return sorted(set(texts(sre.parse(pattern))))
+
+
+def labels(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "i long, text string").repartition(8)
+    found = rows.select("i", license_scan.scan(F.col("text"))["detections"]["label"].alias("labels")).collect()
+    return [r.labels or [] for r in sorted(found)]
+
+
+def test_every_spelling_of_every_rule_is_found_alone(spark):
+    rules = license_scan.rules()
+    assert len({pattern for _, _, pattern, _ in rules}) == len(rules) > 200
+    cases = [(label, text) for label, _, pattern, _ in rules for text in spelled(pattern)]
+    wrong = [(case, found) for case, found in zip(cases, labels(spark, [text for _, text in cases])) if found != [case[0]]]
+    assert not wrong, wrong[:40]
+
+
+def test_common_written_forms(spark):
+    forms = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "SPDX-License-Identifier: GPL-3.0-only": "gpl-3.0",
+        "GPLv3": "gpl-3.0", "GPL v2": "gpl-2.0", "LGPL-2.1": "lgpl-2.1", "AGPL v3": "agpl-3.0", "0BSD": "0bsd", "PSF license": "psf-2.0", "BSD-3-Clause": "bsd-3-clause",
+        "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa", "Creative Commons Attribution-NonCommercial-NoDerivatives": "cc-by-nc-nd",
+        "placed in the public\ndomain": "public-domain", "All rights\nreserved": "all-rights-reserved", "licensed under MIT": "mit",
+    }
+    assert labels(spark, forms) == [[label] for label in forms.values()]
