@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import byte_bpe, class_ngrams, decontaminate, jaccard_join, license_scan, quality_classifier, quality_rules, repeated_passages, warc
+from lakeward.llm import byte_bpe, class_ngrams, collocations, decontaminate, jaccard_join, license_scan, quality_classifier, quality_rules, repeated_passages, secret_scan, warc
 from lakeward.session import run_dir
 from lakeward.sources.tables import read_table
 
@@ -129,3 +129,23 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     counted = docs.select("doc_id", jaccard_join.shingle_count(F.col("text").cast("binary")).alias("n_shingles"))
     joined = counted.join(groups, F.col("doc_id") == F.col("doc"), "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document, by fixed patterns and by character models learned from what those find."""
+    path = run_dir(spark, "secrets")
+    read_table(spark, root, "documents").select("doc_id", secret_scan.find(F.col("text")).alias("found")).write.parquet(path)
+    docs = spark.read.parquet(path)
+    ratios = secret_scan.learn(secret_scan.samples(docs))
+    base = {kind: F.col("found")[kind] for kind in secret_scan.PATTERNS}
+    return docs.select(
+        "doc_id",
+        *(F.size(spans).cast("long").alias(f"n_{kind}") for kind, spans in base.items()),
+        F.sha2(secret_scan.listed(base).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.listed(base | {"random": secret_scan.random_words(F.col("found.words"), ratios)}).alias("spans"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's phrases whose words belong together, best first."""
+    return collocations.collocations(collocations.frequent_phrases(read_table(spark, root, "documents")))
