@@ -12,10 +12,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.operators import catchup
-from lakeward.plans.common import newest, start
+from lakeward.operators import catchup, statements
+from lakeward.plans.common import day_or_latest, newest, start
 from lakeward.session import run_dir
-from lakeward.sources.tables import read_table
+from lakeward.sources.tables import read_table, table_path
+
+# Errors of one day, then their number per release of the app.
+RELEASE_ERRORS = [
+    (
+        "ods_errors",
+        """
+        SELECT DISTINCT * FROM flow_session_events
+        WHERE event_start >= to_timestamp(particion, 'yyyyMMdd') AND event_start < to_timestamp(particion, 'yyyyMMdd') + INTERVAL 1 DAY
+          AND event_type IN ('payment_error', 'app_error')
+        """,
+    ),
+    (
+        "ods_release_errors",
+        """
+        SELECT e.dataset, s.app_version, e.event_type, count(*) AS errors, count(DISTINCT e.session_id) AS sessions
+        FROM ods_errors e
+        LEFT JOIN (SELECT session_id, max(app_version) AS app_version FROM flow_sessions GROUP BY session_id) s ON e.session_id = s.session_id
+        WHERE e.dt = particion
+        GROUP BY e.dataset, s.app_version, e.event_type
+        """,
+    ),
+]
 
 
 def _month_starts(oldest: dt.datetime, newest_load: dt.datetime) -> list[dt.datetime]:
@@ -48,6 +70,27 @@ def standing_lake_catchup(
     return catchup.read_runs(spark, lake)
 
 
+def ods_statement_build(
+    spark: SparkSession, root: str, day: str | None = None, selects: Sequence[tuple[str, str]] = RELEASE_ERRORS, ods_root: str | None = None
+) -> DataFrame:
+    """Build one day (default: the newest event day) of ODS tables from SELECT statements; return the last one's day."""
+    start(spark)
+    day = day_or_latest(day, read_table(spark, root, "flow_session_events"), "event_start")
+    sources = {name: table_path(root, name) for name in ("flow_sessions", "flow_session_events")}
+    built = statements.build_day(spark, sources, selects, ods_root or run_dir(spark, "ods_statement_build"), day)
+    return built[selects[-1][0]].where(F.col("dt") == day)
+
+
+ODS_STATEMENT_BUILD_SQL = """
+WITH day AS (SELECT max(strftime(event_start, '%Y%m%d')) AS dt FROM flow_session_events),
+errors AS (SELECT DISTINCT e.* FROM flow_session_events e, day
+           WHERE strftime(event_start, '%Y%m%d') = day.dt AND event_type IN ('payment_error', 'app_error')),
+sessions AS (SELECT DISTINCT session_id, app_version FROM flow_sessions)
+SELECT e.dataset, s.app_version, e.event_type, count(*) AS errors, count(DISTINCT e.session_id) AS sessions, (SELECT dt FROM day) AS dt
+FROM errors e LEFT JOIN sessions s USING (session_id) GROUP BY ALL
+"""
+
+
 STANDING_LAKE_CATCHUP_SQL = """
 WITH sessions AS (
   SELECT strftime(flow_session_start, '%Y%m%d') AS dt, date_trunc('month', loaded_at) + INTERVAL 1 MONTH AS run_time, s AS r
