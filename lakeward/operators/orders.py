@@ -14,6 +14,13 @@ ORDER_INDEX_SCHEMA = (
 )
 _EVENT_COLUMNS = ["event_id", "state", "event_time", "received_at", "restaurant_id", "rider_id", "attributes"]
 
+# Steps of an order through the restaurant's device: feed, column of its time, outcome without it.
+TRACE_STEPS = {
+    "RECEPTION": ("reception_at", "not_received"),
+    "ACKNOWLEDGEMENT": ("acknowledged_at", "not_acknowledged"),
+    "DISPATCH": ("dispatched_at", "not_dispatched"),
+}
+
 ORDER_INDEX_SQL = """
 WITH per_event AS (
   SELECT kind, order_id, event_id, arg_max(struct_pack(state, event_time, restaurant_id, rider_id, attributes), received_at) AS r
@@ -51,6 +58,38 @@ def latest_per_key(events: DataFrame) -> DataFrame:
     )
 
 
+def reception_trace(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per order, when the restaurant's device received, acknowledged and dispatched it, and the first step that is missing.
+
+    ``deliveries`` holds each reception event once. Both feeds go through one
+    aggregation by order; an event without a time still proves its step.
+    """
+    seen = deliveries.where("order_id IS NOT NULL").where(F.col("feed").isin(*TRACE_STEPS)).select("order_id", "feed", "event_time")
+    steps = orders.select("order_id", F.lit("ORDER").alias("feed"), "event_time").union(seen)
+    first = lambda feed: F.min(F.when(F.col("feed") == feed, F.col("event_time")))
+    has = lambda feed: F.bool_or(F.col("feed") == feed)
+    outcome = F.when(~has("ORDER"), "unknown_order")
+    for feed, (_, missing) in TRACE_STEPS.items():
+        outcome = outcome.when(~has(feed), missing)
+    times = [first(feed).alias(column) for feed, (column, _) in TRACE_STEPS.items()]
+    return steps.groupBy("order_id").agg(first("ORDER").alias("ordered_at"), *times, outcome.otherwise("complete").alias("outcome"))
+
+
+RECEPTION_TRACE_SQL = """
+WITH e AS (SELECT event_id, arg_min(struct_pack(feed, order_id, event_time), received_at) AS r FROM reception_events GROUP BY event_id),
+d AS (SELECT r.order_id AS order_id, min(r.event_time) FILTER (WHERE r.feed = 'RECEPTION') AS reception_at,
+             min(r.event_time) FILTER (WHERE r.feed = 'ACKNOWLEDGEMENT') AS acknowledged_at, min(r.event_time) FILTER (WHERE r.feed = 'DISPATCH') AS dispatched_at,
+             list(r.feed) AS feeds
+      FROM e WHERE r.order_id IS NOT NULL AND r.feed IN ('RECEPTION', 'ACKNOWLEDGEMENT', 'DISPATCH') GROUP BY ALL),
+o AS (SELECT order_id, min(event_time) AS ordered_at, true AS known FROM order_events GROUP BY ALL)
+SELECT order_id, ordered_at, reception_at, acknowledged_at, dispatched_at,
+       CASE WHEN known IS NULL THEN 'unknown_order' WHEN NOT coalesce(list_contains(feeds, 'RECEPTION'), false) THEN 'not_received'
+            WHEN NOT list_contains(feeds, 'ACKNOWLEDGEMENT') THEN 'not_acknowledged' WHEN NOT list_contains(feeds, 'DISPATCH') THEN 'not_dispatched'
+            ELSE 'complete' END AS outcome
+FROM o FULL JOIN d USING (order_id)
+"""
+
+
 def index_audit(expected: DataFrame, index: DataFrame) -> DataFrame:
     """Per kind: expected and indexed keys, missing, orphan and stale keys (event id differs)."""
     both = expected.select("kind", "order_id", "event_id", F.lit(1).alias("_x")).unionByName(

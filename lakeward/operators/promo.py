@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ SNAPSHOT_SCHEMA = (
     "coupon_id bigint, campaign_id bigint, code string, status string, amount double, currency string, "
     "created_on date, valid_until date, redeemed bigint, pulled_at timestamp, pull_file string, snapshot_dt string"
 )
+VERSIONED = ["campaign_id", "code", "status", "amount", "currency", "created_on", "valid_until"]
 COMPARED = ["campaign_id", "code", "status", "amount", "currency", "valid_until", "redeemed"]
 
 SNAPSHOT_SQL = """
@@ -49,21 +52,21 @@ FROM s GROUP BY snapshot_dt, campaign_id, currency
 """
 
 
-def snapshots(pulls: DataFrame) -> DataFrame:
-    """Each day's snapshot: its last pull, one row per coupon (the latest ``pulled_at`` wins).
+def snapshots(pulls: DataFrame, key: str = "coupon_id", columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
+    """Each day's snapshot: its last pull, one row per ``key`` (the latest ``pulled_at`` wins).
 
     The last pull of every day comes from a per-day aggregate (one row per
-    day) that is broadcast back; rows are then reduced per (day, coupon) with
+    day) that is broadcast back; rows are then reduced per (day, key) with
     a map-side-combining ``max_by``, so a hot campaign or a big pull never
     lands in one task.
     """
     last = pulls.groupBy("snapshot_dt").agg(F.max("pull_file").alias("pull_file"))
     rows = pulls.join(F.broadcast(last), ["snapshot_dt", "pull_file"], "left_semi")
-    cols = [c for c in SNAPSHOT_COLUMNS if c not in ("snapshot_dt", "coupon_id")]
-    kept = rows.groupBy("snapshot_dt", "coupon_id").agg(
+    cols = [c for c in columns if c not in ("snapshot_dt", key)]
+    kept = rows.groupBy("snapshot_dt", key).agg(
         F.max_by(F.struct(*cols), F.col("pulled_at")).alias("_r")
     )
-    return kept.select("snapshot_dt", "coupon_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
+    return kept.select("snapshot_dt", key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def ingest_snapshots(pulls: DataFrame, dest: str) -> None:
@@ -143,6 +146,56 @@ def campaign_rollup(snaps: DataFrame) -> DataFrame:
     )
 
 
+def versions(snaps: DataFrame) -> DataFrame:
+    """History of the coupons: one row per run of neighbouring snapshot days on which nothing of a coupon changed.
+
+    ``valid_to`` is the snapshot day after the last one of the run, NULL while the
+    version still holds. A coupon has one row a day, so ordering its days is cheap.
+    """
+    all_days = Window.orderBy("snapshot_dt")
+    days = snaps.select("snapshot_dt").distinct().withColumns(
+        {"day_no": F.row_number().over(all_days), "next_dt": F.lead("snapshot_dt").over(all_days)}
+    )
+    placed = snaps.join(F.broadcast(days), "snapshot_dt").withColumn("version", F.struct(*VERSIONED))  # one row a day
+    by_day = Window.partitionBy("coupon_id").orderBy("day_no")
+    goes_on = (F.lag("day_no").over(by_day) == F.col("day_no") - 1) & F.lag("version").over(by_day).eqNullSafe(F.col("version"))
+    numbered = placed.withColumn("starts", (~F.coalesce(goes_on, F.lit(False))).cast("int")).withColumn("no", F.sum("starts").over(by_day))
+    runs = numbered.groupBy("coupon_id", "no", "version").agg(
+        F.min("snapshot_dt").alias("valid_from"), F.max_by(F.struct("next_dt", "redeemed"), "day_no").alias("last")
+    )
+    return runs.select("coupon_id", "valid_from", F.col("last.next_dt").alias("valid_to"), "version.*", F.col("last.redeemed").alias("redeemed"))
+
+
+def redemption_drift(pulls: DataFrame) -> DataFrame:
+    """Snapshot days on which a campaign counts fewer redemptions than on its nearest earlier day with a count."""
+    counted = snapshots(pulls, "campaign_id", ["redeemed"]).where("redeemed IS NOT NULL")
+    by_day = Window.partitionBy("campaign_id").orderBy("snapshot_dt")
+    before = counted.withColumns({"prev_snapshot_dt": F.lag("snapshot_dt").over(by_day), "prev_redeemed": F.lag("redeemed").over(by_day)})
+    fallen = before.where("redeemed < prev_redeemed").withColumn("lost", F.col("prev_redeemed") - F.col("redeemed"))
+    return fallen.select("campaign_id", "snapshot_dt", "prev_snapshot_dt", "prev_redeemed", "redeemed", "lost")
+
+
+COUPON_VERSION_HISTORY_SQL = f"""
+WITH s AS ({SNAPSHOT_SQL}),
+days AS (SELECT snapshot_dt, row_number() OVER (ORDER BY snapshot_dt) AS day_no, lead(snapshot_dt) OVER (ORDER BY snapshot_dt) AS next_dt
+         FROM (SELECT DISTINCT snapshot_dt FROM s)),
+v AS (SELECT *, row(campaign_id, code, status, amount, currency, created_on, valid_until)::VARCHAR AS version FROM s JOIN days USING (snapshot_dt)),
+g AS (SELECT *, day_no - row_number() OVER (PARTITION BY coupon_id, version ORDER BY day_no) AS island FROM v)
+SELECT coupon_id, min(snapshot_dt) AS valid_from, nullif(arg_max(coalesce(next_dt, ''), day_no), '') AS valid_to, any_value(campaign_id) AS campaign_id,
+       any_value(code) AS code, any_value(status) AS status, any_value(amount) AS amount, any_value(currency) AS currency,
+       any_value(created_on) AS created_on, any_value(valid_until) AS valid_until, arg_max(redeemed, day_no) AS redeemed
+FROM g GROUP BY coupon_id, version, island
+"""
+
+COUPON_REDEMPTION_DRIFT_SQL = """
+WITH last_pull AS (SELECT snapshot_dt, max(pull_file) AS pull_file FROM campaign_pulls GROUP BY snapshot_dt),
+s AS (SELECT campaign_id, snapshot_dt, arg_max(struct_pack(redeemed), pulled_at).redeemed AS redeemed
+      FROM campaign_pulls JOIN last_pull USING (snapshot_dt, pull_file) GROUP BY ALL),
+p AS (SELECT *, lag(snapshot_dt) OVER w AS prev_snapshot_dt, lag(redeemed) OVER w AS prev_redeemed
+      FROM s WHERE redeemed IS NOT NULL WINDOW w AS (PARTITION BY campaign_id ORDER BY snapshot_dt))
+SELECT campaign_id, snapshot_dt, prev_snapshot_dt, prev_redeemed, redeemed, prev_redeemed - redeemed AS lost FROM p WHERE redeemed < prev_redeemed
+"""
+
 PULL_COLUMNS = columns(COUPON_PULLS)
 
 

@@ -45,6 +45,7 @@ INDEX_SCHEMA = (
     "event_time timestamp, dispatch_date timestamp, received_at timestamp, payload string, dt string"
 )
 HOUR_MICROS = 3_600_000_000
+ORDER_FEEDS = ["RECEPTION", "ACKNOWLEDGEMENT"]  # a device that takes orders sends these
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
@@ -307,6 +308,54 @@ def online_intervals(events: DataFrame, gap_seconds: int = 900, bucket_micros: i
     ).select("device_id", F.col("interval_no").cast("long"), "interval_start", "interval_end", "beats")
 
 
+def feed_gaps(events: DataFrame, gap_seconds: int = 900, bucket_micros: int = HOUR_MICROS) -> DataFrame:
+    """Per device, the periods with heartbeats but no order event: online, yet not taking orders.
+
+    A period is a maximal run of beats at most ``gap_seconds`` apart without an order
+    received or acknowledged in between; an order event at a beat's own instant comes
+    before it. As in :func:`online_intervals`, rows are ordered only inside
+    ``(device, hour)`` windows and one summary row an hour carries the rest over.
+    """
+    slim = first_deliveries(events.select("event_id", "received_at", "feed", "device_id", "event_time"))
+    slim = slim.where(F.col("feed").isin("HEART_BEAT", *ORDER_FEEDS)).where("event_time IS NOT NULL")
+    rows = slim.select("device_id", "event_id", F.struct(F.col("event_time").alias("at"), (F.col("feed") == "HEART_BEAT").alias("beat")).alias("row"))
+    rows = rows.withColumn("hour", floor_div(F.unix_micros("row.at"), bucket_micros))
+    in_hour = Window.partitionBy("device_id", "hour").orderBy("row", "event_id")
+    so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_hour = Window.partitionBy("device_id").orderBy("hour")
+    earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+    order_at = F.when(~F.col("row.beat"), F.col("row.at"))
+
+    hours = rows.groupBy("device_id", "hour").agg(F.max("row").alias("last"), F.max(order_at).alias("last_order"))
+    hours = hours.select("device_id", "hour", F.lag("last").over(by_hour).alias("before"), F.max("last_order").over(earlier).alias("order_before"))
+    linked = rows.join(hours, ["device_id", "hour"]).withColumns(
+        {"previous": F.coalesce(F.lag("row").over(in_hour), "before"), "last_order_event": F.coalesce(F.max(order_at).over(so_far), "order_before")}
+    )
+    goes_on = F.col("previous.beat") & (micros_between("previous.at", "row.at") <= gap_seconds * 1_000_000)
+    beats = linked.where("row.beat").withColumn("start", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("row.at")))
+
+    starts = rows.select("device_id", "hour").distinct().join(beats.groupBy("device_id", "hour").agg(F.max("start").alias("start")), ["device_id", "hour"], "left")
+    starts = starts.select("device_id", "hour", F.max("start").over(earlier).alias("started"))
+    periods = beats.join(starts, ["device_id", "hour"]).withColumn("period_start", F.coalesce(F.max("start").over(so_far), "started"))
+    return periods.groupBy("device_id", "period_start").agg(
+        F.max("row.at").alias("period_end"), F.count("*").alias("beats"), F.max("last_order_event").alias("last_order_event")
+    )
+
+
+FEED_GAPS_SQL = """
+WITH e AS (SELECT event_id, arg_min(struct_pack(feed, device_id, event_time), received_at) AS r FROM reception_events GROUP BY event_id),
+t AS (SELECT r.device_id AS device_id, r.event_time AS ts, r.feed = 'HEART_BEAT' AS beat, event_id
+      FROM e WHERE r.feed IN ('HEART_BEAT', 'RECEPTION', 'ACKNOWLEDGEMENT') AND r.event_time IS NOT NULL),
+l AS (SELECT *, lag(ts) OVER w AS prev_at, lag(beat) OVER w AS prev_beat, max(CASE WHEN NOT beat THEN ts END) OVER w AS last_order_event
+      FROM t WINDOW w AS (PARTITION BY device_id ORDER BY ts, beat, event_id ROWS UNBOUNDED PRECEDING)),
+p AS (SELECT *, sum(CASE WHEN prev_beat AND ts - prev_at <= INTERVAL 15 MINUTE THEN 0 ELSE 1 END)
+        OVER (PARTITION BY device_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS no
+      FROM l WHERE beat)
+SELECT device_id, min(ts) AS period_start, max(ts) AS period_end, count(*) AS beats, max(last_order_event) AS last_order_event
+FROM p GROUP BY device_id, no
+"""
+
+
 def delay_seconds() -> "F.Column":
     return micros_between("event_time", "received_at") / F.lit(1_000_000.0)
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.keys import as_timestamp, day_key, day_of, days_between, fmt_day, in_days
 from lakeward.operators import exports, ingest, ods
+from lakeward.operators import sessions as sessions_ops
 from lakeward.operators.partitions import read_partitioned, replace_partitions, scan_day
 from lakeward.operators.reconcile import count_reconcile, multi_source_reconcile
 from lakeward.plans.common import day_or_latest, newest, range_or_all, start
 from lakeward.session import ensure_checkpoint_dir, run_dir
-from lakeward.sources.tables import FLOW_SESSION_EVENTS, FLOW_SESSIONS, LAKE_SESSION_EVENTS, table_path
+from lakeward.sources.tables import FLOW_SESSION_EVENTS, FLOW_SESSIONS, LAKE_SESSION_EVENTS, read_table, table_path
 
 LAKE_EVENTS_SCHEMA = LAKE_SESSION_EVENTS
 LAKE_SESSIONS_SCHEMA = FLOW_SESSIONS + ", dt string"
@@ -472,6 +473,20 @@ def session_event_orphans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def session_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, country and platform: sessions that searched, filled a cart, checked out and ordered."""
+    start(spark)
+    return sessions_ops.conversion_funnel(*_warehouse(spark, root), read_table(spark, root, "country"))
+
+
+def ods_session_event_consistency(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    """Per ODS day: events whose session is filed under another day, or found nowhere."""
+    start(spark)
+    lake = _lake(spark, root)
+    first, last = range_or_all(first, last, [(lake, "dt", True)])
+    return sessions_ops.same_day_consistency(ods.events_transform(lake, first, last), _warehouse(spark, root)[0])
+
+
 def day_gap_report(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:
     """Days of the range on which a table holds no rows for a dataset or platform it normally carries."""
     start(spark)

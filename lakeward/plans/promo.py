@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeward.operators import promo
 from lakeward.plans.common import start
 from lakeward.session import run_dir
-from lakeward.sources.tables import COUPON_PULLS, table_path
+from lakeward.sources.tables import COUPON_PULLS, read_table, table_path
 
 
 def pulls(spark: SparkSession, root: str) -> DataFrame:
@@ -35,6 +35,18 @@ def snapshot_plausibility(spark: SparkSession, root: str, max_change: float = 0.
     return promo.plausibility(promo.snapshots(pulls(spark, root)), max_change)
 
 
+def coupon_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """History of all coupons with validity periods, from which any past day's snapshot can be read."""
+    start(spark)
+    return promo.versions(promo.snapshots(pulls(spark, root)))
+
+
+def coupon_redemption_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns whose redemption count fell between snapshots."""
+    start(spark)
+    return promo.redemption_drift(read_table(spark, root, "campaign_pulls"))
+
+
 def coupon_campaign_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot day, campaign and currency: coupons, active ones, amounts and redemptions."""
     start(spark)

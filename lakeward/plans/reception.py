@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.keys import as_timestamp, day_key
 from lakeward.functions.routing import index_dt_source
-from lakeward.operators import reception
+from lakeward.operators import orders, reception
 from lakeward.operators.partitions import clustered, read_partitioned
 from lakeward.plans.common import newest, start
 from lakeward.session import ensure_checkpoint_dir, run_dir
-from lakeward.sources.tables import RECEPTION_EVENTS, table_path
+from lakeward.sources.tables import RECEPTION_EVENTS, read_table, table_path
 
 ARCHIVE_FEED = "RECEPTION"
 
@@ -53,6 +53,19 @@ def device_liveness(spark: SparkSession, root: str, as_of=None, threshold_minute
     return reception.device_liveness(ev, as_of, threshold_minutes * 60)
 
 
+def reception_device_feed_gaps(spark: SparkSession, root: str, gap_minutes: int = 15) -> DataFrame:
+    """Periods in which a device sent heartbeats but received and acknowledged no order."""
+    start(spark)
+    return reception.feed_gaps(events(spark, root), gap_minutes * 60)
+
+
+def order_reception_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Every order's way through the restaurant's device, and the first step that is missing."""
+    start(spark)
+    deliveries = reception.first_deliveries(events(spark, root).select("event_id", "feed", "order_id", "event_time", "received_at"))
+    return orders.reception_trace(read_table(spark, root, "order_events"), deliveries)
+
+
 def device_online_intervals(spark: SparkSession, root: str, gap_minutes: int = 15) -> DataFrame:
     """Each device's online intervals, split where consecutive heartbeats are more than ``gap_minutes`` apart."""
     start(spark)

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "flow_sessions", "flow_session_events", "lake_session_events", "ga_shards", "ga_sessions",
-    "reception_events", "order_events", "entity_source", "entity_replica", "coupon_pulls",
+    "reception_events", "order_events", "entity_source", "entity_replica", "coupon_pulls", "campaign_pulls",
     "country", "load_lines",
 ]
 
