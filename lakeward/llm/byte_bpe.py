@@ -83,6 +83,28 @@ def encode(spark: SparkSession, text: Column, rank_file: str | None = None) -> C
     return token_ids(text)
 
 
+def encode_checked(spark: SparkSession, text: Column, rank_file: str | None = None) -> Column:
+    """A struct of a text's packed token ``ids`` and whether they are ``exact``, that is decode to its bytes.
+
+    One pass does both, so a task needs one Python worker and one encoder.
+    """
+    with open(rank_file or default_rank_file(), "rb") as f:
+        ranks = spark.sparkContext.broadcast(f.read())
+    kind = pa.struct([("ids", pa.binary()), ("exact", pa.bool_())])
+
+    @F.arrow_udf("struct<ids:binary,exact:boolean>")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        enc = encoding(ranks.value)
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = encode_text(enc, text.as_py() or "")
+                rows.append({"ids": np.array(ids, dtype="<u4").tobytes(), "exact": enc.decode_bytes(ids) == (text.as_py() or "").encode()})
+            yield pa.array(rows, kind)
+
+    return checked(text)
+
+
 def decode(spark: SparkSession, ids: Column, rank_file: str | None = None) -> Column:
     """The raw bytes (binary) of packed token ids; they need not be valid UTF-8."""
     with open(rank_file or default_rank_file(), "rb") as f:

@@ -119,36 +119,36 @@ def format_turns(
 def read_turns(formatted: DataFrame, template: Template | None = None) -> DataFrame:
     """Digest each conversation from its formatted turns, as ``format_turns`` returns them.
 
-    Gives ``conversation, n_turns, in_order, turns_sha256`` (role, newline, text,
-    newline per turn), ``loss_chars, loss_sha256`` (all trained text) and
-    ``formatted_chars``.
+    Gives ``conversation, n_turns, turns_sha256`` (role, newline, text, newline per
+    turn), ``loss_chars, loss_sha256`` (all trained text), ``formatted_chars`` and
+    ``in_order``.
     """
     template = template or Template()
     kind = formatted.schema["conversation"].dataType.simpleString()
     schema = (
-        f"conversation {kind}, n_turns long, in_order boolean, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+        f"conversation {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, in_order boolean"
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib
 
-        names = ["conversation", "n_turns", "in_order", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        names = ["conversation", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "in_order"]
         state = None
         for batch in batches:
             done = []
             for row in batch.to_pylist():
                 if state is None or row["conversation"] != state[0]:
                     done += [state] if state else []
-                    state = [row["conversation"], 0, True, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                    state = [row["conversation"], 0, hashlib.sha256(), 0, hashlib.sha256(), 0, True]
                 whole = "".join(s["text"] for s in row["segments"])
                 for role, text in template.parse(whole):
                     state[1] += 1
-                    state[3].update(f"{role}\n{text}\n".encode())
-                state[2] &= row["in_order"]
+                    state[2].update(f"{role}\n{text}\n".encode())
+                state[6] &= row["in_order"]
                 for trained in (template.unescaped(s["text"]) for s in row["segments"] if s["loss"]):
-                    state[4] += len(trained)
-                    state[5].update(trained.encode())
-                state[6] += len(whole)
+                    state[3] += len(trained)
+                    state[4].update(trained.encode())
+                state[5] += len(whole)
             yield _digests(done, names, batch.schema.field("conversation").type)
         if state:
             yield _digests([state], names, batch.schema.field("conversation").type)
@@ -158,7 +158,7 @@ def read_turns(formatted: DataFrame, template: Template | None = None) -> DataFr
 
 
 def _digests(states: list[list], names: list[str], kind: pa.DataType) -> pa.RecordBatch:
-    kinds = [kind, pa.int64(), pa.bool_(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    kinds = [kind, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.bool_()]
     rows = [[v.hexdigest() if hasattr(v, "hexdigest") else v for v in state] for state in states]
     columns = list(zip(*rows, strict=True)) or [()] * len(names)
     return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)

@@ -212,13 +212,12 @@ def fit(docs: DataFrame, labels: DataFrame, key: str, label: str, text: str = "t
 
 def score(spark: SparkSession, text: Column, model: Model) -> Column:
     """Probability (double) that a text is labelled 1."""
-    shared = spark.sparkContext.broadcast(model)
+    fields = spark.sparkContext.broadcast(vars(model))  # plain arrays, which workers read without this package
 
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hashes = WordHashes()
+        hashes, model = WordHashes(), Model(**fields.value)
         for texts in batches:
-            model = shared.value
             parts = _word_buckets(texts, hashes, len(model.vectors))
             scores = [model.scores(pool(model.vectors, *part)) for part in parts]
             yield pa.array(np.concatenate(scores or [np.zeros(0)]), pa.float64())

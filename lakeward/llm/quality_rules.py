@@ -149,7 +149,8 @@ def learn(labelled: DataFrame, counts: str, label: str, key: str, settings: Sett
     """Learn rules from rows with ``counts``, a ``label`` (1 keep, 0 reject) and a ``key`` that splits them.
 
     Rows without a label don't take part. Without rows labelled 0 the list is
-    empty and accepts everything.
+    empty and accepts everything. A rule that proves too weak is given up, and no
+    later one starts with a test of the same statistic and direction.
     """
     values = statistics(F.col(counts))
     shares = [(k + 0.5) / settings.cuts for k in range(settings.cuts)]
@@ -166,13 +167,16 @@ def learn(labelled: DataFrame, counts: str, label: str, key: str, settings: Sett
         .count()
         .write.parquet(path)
     )
-    left, names, rules = labelled.sparkSession.read.parquet(path), list(values), []
+    left, names, rules, weak = labelled.sparkSession.read.parquet(path), list(values), [], set()
     total = left.filter("bad").agg(F.sum("count")).first()[0] or 0
     while len(rules) < settings.max_rules:
-        rule = _grow(left, names, cuts, settings)
-        rule = _prune(left, names, cuts, rule, settings, total)
-        if not rule:
+        grown = _grow(left, names, cuts, settings, weak)
+        if not grown:
             break
+        rule = _prune(left, names, cuts, grown, settings, total)
+        if not rule:
+            weak.add((grown[0].statistic, grown[0].above))
+            continue
         rules.append(tuple(rule))
         left = left.filter(~_covered(rule, names, cuts))
     return DecisionList(tuple(rules))
@@ -186,8 +190,8 @@ def _covered(rule: list[Test], names: list[str], cuts: dict[str, list[float]]) -
     return met
 
 
-def _grow(left: DataFrame, names: list[str], cuts: dict[str, list[float]], settings: Settings) -> list[Test]:
-    """Add the test with the highest information gain until the rule covers no row labelled 1."""
+def _grow(left: DataFrame, names: list[str], cuts: dict[str, list[float]], settings: Settings, weak: set[tuple[str, bool]]) -> list[Test]:
+    """Add the test with the highest information gain until the rule covers no row labelled 1; ``weak`` tests start none."""
     rule: list[Test] = []
     rows = left.filter("grow")
     while len(rule) < settings.max_tests:
@@ -204,6 +208,8 @@ def _grow(left: DataFrame, names: list[str], cuts: dict[str, list[float]], setti
             for at, cut in enumerate(cuts[name]):
                 below = [sum(n for b, n in table.get((k, side), {}).items() if b <= at) for side in (True, False)]
                 for above, (b, g) in ((False, below), (True, (bad - below[0], good - below[1]))):
+                    if not rule and (name, above) in weak:
+                        continue
                     if b and (found := b * (math.log2(b / (b + g)) - math.log2(bad / (bad + good)))) > gain:
                         best, gain = Test(name, cut, above), found
         if best is None:
@@ -214,8 +220,6 @@ def _grow(left: DataFrame, names: list[str], cuts: dict[str, list[float]], setti
 
 def _prune(left: DataFrame, names: list[str], cuts: dict[str, list[float]], rule: list[Test], settings: Settings, total: int) -> list[Test]:
     """Drop last tests while that helps on the rows kept aside; give up a rule that is too weak there."""
-    if not rule:
-        return []
     sums = [
         F.sum(F.when(_covered(rule[:k], names, cuts) & (F.col("bad") == bad), F.col("count")).otherwise(0))
         for k in range(1, len(rule) + 1)

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeward.llm.words import mix
 
@@ -340,24 +341,41 @@ def _sort_contexts(parts: int):
     return sort
 
 
-def _cut_texts(docs: pa.Table, found: pa.Table) -> pa.Table:
-    spans = merge_spans(_unpack(found, "span", SPAN))
-    cuts = [*np.flatnonzero(_groups(spans["doc"], spans["text"])).tolist(), len(spans)]
-    places = {(int(spans["doc"][a]), int(spans["text"][a])): (a, b) for a, b in zip(cuts, cuts[1:], strict=False)}
-    kept, removed = [], []
-    for doc, key, text in zip(*(docs[k] for k in ("doc", "key", "text")), strict=True):
-        text, own = text.as_py(), spans[slice(*places.get((doc.as_py(), key.as_py()), (0, 0)))]
-        begins, ends = own["begin"].tolist(), np.minimum(own["end"], len(text)).tolist()
-        kept.append(b"".join(text[a:b] for a, b in zip([0, *ends], [*begins, len(text)], strict=True)))
-        removed.append([{"begin": b, "end": e} for b, e in zip(begins, ends, strict=True)])
-    kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
-    return docs.select(["row"]).append_column("kept", pa.array(kept, pa.binary())).append_column("removed", pa.array(removed, kind))
+def _character_starts(text: bytes, places: list[int], step: int) -> list[int]:
+    """``places`` moved by ``step`` until none lies inside a UTF-8 character."""
+    moved = []
+    for at in places:
+        while 0 < at < len(text) and text[at] & 0xC0 == 0x80:
+            at += step
+        moved.append(at)
+    return moved
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``kept`` (the remaining bytes) and ``removed`` (spans of the original bytes).
+def _cut_texts(whole_characters: bool):
+    def cut(docs: pa.Table, found: pa.Table) -> pa.Table:
+        spans = merge_spans(_unpack(found, "span", SPAN))
+        cuts = [*np.flatnonzero(_groups(spans["doc"], spans["text"])).tolist(), len(spans)]
+        places = {(int(spans["doc"][a]), int(spans["text"][a])): (a, b) for a, b in zip(cuts, cuts[1:], strict=False)}
+        kept, removed = [], []
+        for doc, key, text in zip(*(docs[k] for k in ("doc", "key", "text")), strict=True):
+            text, own = text.as_py(), spans[slice(*places.get((doc.as_py(), key.as_py()), (0, 0)))]
+            begins, ends = own["begin"].tolist(), np.minimum(own["end"], len(text)).tolist()
+            if whole_characters:
+                begins, ends = _character_starts(text, begins, -1), _character_starts(text, ends, 1)
+            kept.append(b"".join(text[a:b] for a, b in zip([0, *ends], [*begins, len(text)], strict=True)))
+            removed.append([{"begin": b, "end": e} for b, e in zip(begins, ends, strict=True)])
+        kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+        return docs.select(["row"]).append_column("kept", pa.array(kept, pa.binary())).append_column("removed", pa.array(removed, kind))
+
+    return cut
 
-    ``id_col`` must be an integer column. The input columns come first, as they were.
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False) -> DataFrame:
+    """``docs`` with ``kept`` (the remaining bytes) and ``removed`` (spans of the original bytes) in place of the text.
+
+    ``id_col`` must be an integer column. The other input columns come first, as they
+    were, but for columns named ``kept`` or ``removed``, which are replaced. With
+    ``whole_characters`` a character that a span cuts in half is removed entirely.
     """
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     parts = 2 * (total // PART_BYTES // 2) + 3  # odd, so that ids with a common step still spread
@@ -367,15 +385,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col(id_col).cast("long").alias("doc"),
         F.xxhash64(text).alias("key"),
         text.alias("text"),
-        F.struct(*(F.col(c) for c in docs.columns if c != text_col)).alias("row"),
+        F.struct(*(F.col(c) for c in docs.columns if c not in (text_col, "kept", "removed"))).alias("row"),
     )
     by_part = keyed.groupBy("part")
     found = keyed.select("doc", "key", "text").mapInArrow(_find_anchors(parts), PACKED)
     matched = found.groupBy("part").applyInArrow(_match_anchors(parts), PACKED)
     contexts = by_part.cogroup(matched.groupBy("part")).applyInArrow(_fetch_contexts(parts), PACKED)
     spans = contexts.groupBy("part").applyInArrow(_sort_contexts(parts), PACKED)
-    kind = keyed.schema["row"].dataType.simpleString()
-    cut = by_part.cogroup(spans.groupBy("part")).applyInArrow(
-        _cut_texts, f"row {kind}, kept binary, removed array<struct<begin:bigint,end:bigint>>"
-    )
+    result = StructType([keyed.schema["row"], *StructType.fromDDL("kept binary, removed array<struct<begin:bigint,end:bigint>>")])
+    cut = by_part.cogroup(spans.groupBy("part")).applyInArrow(_cut_texts(whole_characters), result)
     return cut.select("row.*", "kept", "removed")

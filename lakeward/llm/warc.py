@@ -40,15 +40,17 @@ def _store(path: str) -> tuple[fs.FileSystem, str]:
 def plan_revisits(pages: DataFrame, id_col: str, payload: str, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """``pages`` with ``refers_to``: the largest id that holds an equal payload, null where that is the page itself.
 
+    A column of that name is replaced.
+
     Only digests are grouped, with partial sums on the map side; a digest shared
     by very many pages is left to Spark's adaptive split of skewed joins.
     """
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
-    keyed = pages.withColumn("_digest", F.when(F.octet_length(body) >= min_bytes, F.sha1(body)))
-    copies = keyed.filter("_digest IS NOT NULL").groupBy("_digest").agg(F.max(id_col).alias("_first"), F.count("*").alias("_n"))
-    joined = keyed.join(copies.filter("_n > 1").drop("_n"), "_digest", "left")
-    first = F.when(~F.col("_first").eqNullSafe(F.col(id_col)), F.col("_first"))
-    return joined.withColumn("refers_to", first).drop("_digest", "_first")
+    keyed = pages.select(F.struct(*(c for c in pages.columns if c != "refers_to")).alias("page"), F.when(F.octet_length(body) >= min_bytes, F.sha1(body)).alias("digest"))
+    own_id = F.col("page").getField(id_col)
+    copies = keyed.filter("digest IS NOT NULL").groupBy("digest").agg(F.max(own_id).alias("first"), F.count("*").alias("n"))
+    joined = keyed.join(copies.filter("n > 1"), "digest", "left")
+    return joined.select("page.*", F.when(~F.col("first").eqNullSafe(own_id), F.col("first")).alias("refers_to"))
 
 
 def record_bytes(record_id, uri, payload: bytes, refers_to) -> bytes:
@@ -194,7 +196,8 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                             held, size = [], 0
                 yield pa.RecordBatch.from_pylist(held, schema)
 
-    return ranges.repartition("path", "begin").mapInArrow(read, RECORDS)
+    # a given number of partitions stays: left to itself, Spark puts all of these few short rows into one task
+    return ranges.repartition(max(1, ranges.count()), "path", "begin").mapInArrow(read, RECORDS)
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:

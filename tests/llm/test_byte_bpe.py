@@ -44,6 +44,12 @@ def test_columns_round_trip_with_odd_rows(spark, enc):
         assert np.frombuffer(r.packed, "<u4").tolist() == enc.encode_ordinary(text)
 
 
+def test_checked_ids_equal_plain_ones(spark):
+    df = spark.createDataFrame([("a é 😀",), ("",), (None,)], "text string")
+    both = df.select(byte_bpe.encode(spark, F.col("text")).alias("ids"), byte_bpe.encode_checked(spark, F.col("text")).alias("checked"))
+    assert all(r.checked.exact and r.checked.ids == r.ids for r in both.collect())
+
+
 def test_an_empty_table(spark):
     df = spark.createDataFrame([], "text string")
     assert df.select(byte_bpe.encode(spark, F.col("text")).alias("ids")).collect() == []

@@ -1,5 +1,6 @@
 """The classifier's accuracy on labels that it has not seen, and odd rows."""
 
+import pickle
 import random
 
 from pyspark.sql import functions as F
@@ -30,3 +31,9 @@ def test_no_labels_and_no_rows(spark):
     model = qc.fit(docs, docs.limit(0), "doc_id", "good", settings=SMALL)
     assert {r[0] for r in docs.select(qc.score(spark, F.col("text"), model)).collect()} == {0.5}
     assert not qc.fit(docs.limit(0), docs.limit(0), "doc_id", "good", settings=SMALL).vectors.any()
+
+
+def test_a_model_travels_without_classes_of_the_package(spark):
+    docs = spark.createDataFrame([(i, "good words" if i % 2 else "bad %% words", i % 2) for i in range(40)], "doc_id long, text string, quality int")
+    model = qc.fit(docs, docs, "doc_id", "quality")
+    assert b"lakeward" not in pickle.dumps(vars(model))

@@ -47,6 +47,20 @@ def test_learns_the_rules_behind_the_labels(spark):
     assert sum(r.kept == bool(r.good) for r in out) >= 0.98 * len(out)
 
 
+def test_a_weak_broad_rule_does_not_hide_a_narrow_one(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(3_000):  # short texts are bad a little more often; those full of symbols always are
+        symbols, short = i % 50 == 0, rng.random() < 0.5
+        words = ["word" + "%%%" * symbols for _ in range(rng.randint(20, 40) if short else rng.randint(60, 90))]
+        rows.append((i, " ".join(words), int(not (symbols or rng.random() < (0.3 if short else 0.02)))))
+    df = qr.with_counts(spark.createDataFrame(rows, "doc_id long, text string, good int"))
+    rules = qr.learn(df, "counts", "good", "doc_id")
+    out = df.withColumn("kept", rules.accepts(F.col("counts"))).collect()
+    assert not any(r.kept for r in out if r.counts.n_symbols)
+    assert sum(r.kept for r in out if not r.counts.n_symbols) > 0.95 * 2_940
+
+
 def test_without_labels_everything_is_accepted(spark):
     df = qr.with_counts(spark.createDataFrame([(1, "a", None), (2, "b", 1)], "doc_id long, text string, good int"))
     for rows in (df, df.limit(0)):

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakeward.llm import repeated_passages as rp
 
@@ -46,6 +47,14 @@ def test_equals_brute_force(spark, seed):
     assert sorted(got, key=order) == sorted(brute(rows), key=order)
 
 
+def test_columns_that_clash_or_are_never_null(spark):
+    text = "shared text of more than fifty bytes, ending in the middle of an é"
+    df = spark.createDataFrame([(1, text, 1), (2, text[:-1] + "è", 2)], SCHEMA).withColumns({"fixed": F.lit("x"), "kept": F.lit(1)})
+    out = rp.remove_repeats(df, whole_characters=True)
+    assert out.columns == ["doc_id", "fixed", "kept", "removed"]
+    assert {(r.doc_id, r.fixed, bytes(r.kept)) for r in out.collect()} == {(1, "x", text.encode()), (2, "x", b"")}
+
+
 def test_an_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert rp.remove_repeats(df).collect() == []

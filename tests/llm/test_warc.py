@@ -1,6 +1,9 @@
 """WARC archives: what is written reads back, whatever the split size."""
 
 import hashlib
+import random
+
+from pyspark.sql import functions as F
 
 from lakeward.llm import warc
 
@@ -27,6 +30,15 @@ def test_round_trip_with_odd_rows(spark, scratch):
     assert warc.read_archives(warc.archive_files(spark, f"{scratch}/w")).count() == len(rows)
 
 
+def test_many_ranges_are_read_by_several_tasks(spark, scratch):
+    rng = random.Random(6)
+    pages = spark.createDataFrame([(i, "u", "".join(rng.choices("abcdefgh", k=3_000)), "x") for i in range(60)], "page_id long, url string, html string, _first string")
+    files = warc.write_archives(warc.plan_revisits(pages, "page_id", "html"), f"{scratch}/w", "page_id", "url", "html")
+    records = warc.read_archives(files, 2_000)
+    assert records.count() == 60
+    assert records.select(F.spark_partition_id()).distinct().count() > 8
+
+
 def test_an_empty_table(spark, scratch):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     files = warc.write_archives(warc.plan_revisits(pages, "page_id", "html"), f"{scratch}/w", "page_id", "url", "html")
