@@ -13,13 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.functions.keys import as_timestamp, day_key, day_of, days_between, fmt_day, in_days
+from lakeward.functions.keys import as_timestamp, day_key, day_of, days_between, fmt_day, in_days, parse_day
 from lakeward.operators import exports, ingest, ods
 from lakeward.operators import sessions as sessions_ops
 from lakeward.operators.partitions import read_partitioned, replace_partitions, scan_day
 from lakeward.operators.reconcile import count_reconcile, multi_source_reconcile
 from lakeward.plans.common import day_or_latest, newest, range_or_all, start
-from lakeward.session import ensure_checkpoint_dir, run_dir
+from lakeward.session import ensure_checkpoint_dir, read_or_empty, run_dir
 from lakeward.sources.tables import FLOW_SESSION_EVENTS, FLOW_SESSIONS, LAKE_SESSION_EVENTS, read_table, table_path
 
 LAKE_EVENTS_SCHEMA = LAKE_SESSION_EVENTS
@@ -76,14 +76,19 @@ def ods_chats_transform(spark: SparkSession, root: str, day: str | None = None)
 
 
 def ods_hourly_build(spark: SparkSession, root: str, day: str | None = None, ods_root: str | None = None) -> DataFrame:
-    """Build one day of the three ODS tables from the raw lake, replacing only that day."""
+    """Build one day of the three ODS tables from the raw lake, replacing only that day.
+
+    The stored day is compared with what the lake gives; a difference fails the job.
+    """
     start(spark)
     sessions, _ = _warehouse(spark, root)
     lake = _lake(spark, root)
     d = day_or_latest(day, lake, "dt", is_key=True)
     ods_root = ods_root or run_dir(spark, "ods") + "/ods"
     ods.build(sessions, lake, ods_root, d)
-    return ods.row_counts(spark, ods.read_ods(spark, ods_root), d)
+    stored = ods.read_ods(spark, ods_root)
+    _require(ods.validate(spark, ods.ods_tables(sessions, lake, d, d), stored, d), f"the stored ODS of {d} differs from the lake")
+    return ods.row_counts(spark, stored, d)
 
 
 def layer_validate(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:
@@ -96,6 +101,12 @@ def layer_validate(spark: SparkSession, root: str, first: str | None = None, las
     return ods.validate(spark, expected, actual, first, last)
 
 
+def _require(report: DataFrame, fault: str) -> None:
+    """Fail the job if any row of a report isn't ``ok``."""
+    if not report.where(~F.col("ok")).isEmpty():
+        raise RuntimeError(fault)
+
+
 def _failing_days(report: DataFrame) -> list[str]:
     return sorted(r[0] for r in report.where(~F.col("day_ok")).select("dt").distinct().collect())
 
@@ -105,10 +116,9 @@ def _recopy_days(spark: SparkSession, root: str, lake_dest: str, lake: DataFrame
     if not days:
         return
     _, events = _warehouse(spark, root)
-    datasets = sorted(
-        set(ingest.DATASETS)
-        | {r[0] for r in lake.where(F.col("dt").isin(*days)).select("dataset").distinct().collect()}
-    )
+    arrived = events.where(in_days("event_start", first, last)).where(day_key("event_start").isin(*days))
+    held = lake.where(F.col("dt").isin(*days))
+    datasets = sorted(r[0] for r in arrived.select("dataset").union(held.select("dataset")).distinct().collect())
     ingest.warehouse_copy(events.withColumn("ingested_at", F.current_timestamp()), "event_start", lake_dest, first, last, datasets, days)
 
 
@@ -262,25 +272,26 @@ def warehouse_session_ingest(spark: SparkSession, root: str, day: str | None = N
     return _ingest(spark, root, lake_root, d, d)
 
 
-def _lake_events(spark: SparkSession, lake_root: str) -> DataFrame:
-    return read_partitioned(spark, f"{lake_root}/flow_session_events", FLOW_SESSION_EVENTS + ", dt string")
+def _ingested(spark: SparkSession, lake_root: str) -> tuple[DataFrame, DataFrame]:
+    """Sessions and events of a lake that ``_ingest`` wrote."""
+    sessions = read_partitioned(spark, f"{lake_root}/flow_sessions", LAKE_SESSIONS_SCHEMA)
+    return sessions, read_partitioned(spark, f"{lake_root}/flow_session_events", FLOW_SESSION_EVENTS + ", dt string")
 
 
-def hourly_session_flow(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def hourly_session_flow(spark: SparkSession, root: str, day: str | None = None, base: str | None = None) -> DataFrame:
     """Ingest the day, audit counts, build the three ODS tables on the fresh lake and validate them.
 
-    A failed count audit stops the flow before the build. Every stage
-    replaces only the day's partitions, so a rerun after a stop is safe.
+    Lake and ODS lie in ``base`` and stay there between runs. A failed count audit
+    stops the flow before the build. Every stage replaces only the day's partitions,
+    so a flow that was stopped is run again on the same folder.
     """
     start(spark)
-    sessions, events = _warehouse(spark, root)
+    _, events = _warehouse(spark, root)
     d = day_or_latest(day, events, "event_start")
-    base = run_dir(spark, "hourly_session_flow")
+    base = base or run_dir(spark, "hourly_session_flow")
     audit = _ingest(spark, root, f"{base}/lake", d, d).cache()
-    if audit.where(~F.col("ok")).limit(1).count():
-        raise RuntimeError(f"count audit failed for {d}; the ODS was not built")
-    lake = _lake_events(spark, f"{base}/lake")
-    ods.build(sessions, lake, f"{base}/ods", d)
+    _require(audit, f"count audit failed for {d}; the ODS was not built")
+    ods.build(*_ingested(spark, f"{base}/lake"), f"{base}/ods", d)
     report = _validate_stored(spark, root, f"{base}/ods", d, d)
     counts = ods.row_counts(spark, ods.read_ods(spark, f"{base}/ods"), d)
     ods_rows = counts.join(report.select("table_name", "dt", "ok"), ["table_name", "dt"]).select(
@@ -298,8 +309,8 @@ def ods_backfill_range(spark: SparkSession, root: str, first: str | None = None,
     sessions, events = _warehouse(spark, root)
     first, last = range_or_all(first, last, [(events, "event_start", False), (sessions, "flow_session_start", False)])
     base = run_dir(spark, "ods_backfill_range")
-    _ingest(spark, root, f"{base}/lake", first, last)
-    ods.build(sessions, _lake_events(spark, f"{base}/lake"), f"{base}/ods", first, last)
+    _require(_ingest(spark, root, f"{base}/lake", first, last), f"count audit failed between {first} and {last}; the ODS was not built")
+    ods.build(*_ingested(spark, f"{base}/lake"), f"{base}/ods", first, last)
     report = _validate_stored(spark, root, f"{base}/ods", first, last)
     counts = ods.row_counts(spark, ods.read_ods(spark, f"{base}/ods"), first, last)
     return counts.join(report.select("table_name", "dt", "ok"), ["table_name", "dt"])
@@ -377,14 +388,17 @@ def late_partition_refresh(spark: SparkSession, root: str, since=None, until=Non
 # --- raw lake maintenance ----------------------------------------------------
 
 
-def day_partition_scan(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """All columns of one day of the lake, read through partition pruning only."""
+def day_partition_scan(spark: SparkSession, lake: str, day: str, bare_folders: bool = False) -> DataFrame:
+    """All columns of one day of a stored lake of session events; no other day is read.
+
+    The lake is laid out in folders ``dt=<yyyyMMdd>`` or, with ``bare_folders``,
+    ``<yyyyMMdd>``. A missing day has no rows.
+    """
     start(spark)
-    lake = _lake(spark, root)
-    d = day_or_latest(day, lake, "dt", is_key=True)
-    dest = run_dir(spark, "day_partition_scan") + "/lake"
-    replace_partitions(lake, dest, ["dt"])
-    return scan_day(spark, dest, LAKE_SESSION_EVENTS, d)
+    d = fmt_day(parse_day(day))
+    if bare_folders:
+        return read_or_empty(spark, f"{lake}/{d}", LAKE_SESSION_EVENTS).withColumn("dt", F.lit(d))
+    return scan_day(spark, lake, LAKE_SESSION_EVENTS, d)
 
 
 def raw_duplicate_report(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.keys import day_key
 from lakeward.operators import catchup, erasure, ods, statements
 from lakeward.operators.partitions import read_partitioned
-from lakeward.plans import standing
+from lakeward.plans import ods_flow, standing
 from lakeward.sources.tables import FLOW_SESSION_EVENTS, FLOW_SESSIONS
 
 
@@ -135,3 +135,31 @@ def test_stopped_erasure_is_repeated(spark, stored, monkeypatch):
     assert left(spark, stored) == before | {"flow_sessions": KEPT["flow_sessions"]}
     erasure.erase_users(spark, stored, [7])
     assert left(spark, stored) == KEPT
+
+
+@pytest.fixture
+def snapshot(spark, scratch):
+    """A warehouse with a third dataset whose lake copy is missing."""
+    sessions, events = warehouse(spark)
+    sessions.write.parquet(f"{scratch}/flow_sessions.parquet")
+    events = events.union(events.where("event_id = 1").withColumn("dataset", F.lit("third")).withColumn("event_id", F.lit(9)))
+    events.write.parquet(f"{scratch}/flow_session_events.parquet")
+    lake = events.where("dataset <> 'third' AND event_start IS NOT NULL").withColumn("dt", day_key("event_start")).withColumn("ingested_at", F.lit(at(6)))
+    lake.write.parquet(f"{scratch}/lake_session_events.parquet")
+    return scratch
+
+
+def test_repair_brings_back_a_missing_dataset(spark, snapshot):
+    report = {r.dt: (r.rounds_failed, r.ok_final) for r in ods_flow.repair_until_valid(spark, snapshot).collect()}
+    assert report == {"20250901": (1, True), "20250902": (0, True)}
+
+
+def test_day_scan_reads_both_layouts_and_no_other_day(spark, snapshot):
+    lake = spark.read.parquet(f"{snapshot}/lake_session_events.parquet")
+    lake.write.partitionBy("dt").parquet(f"{snapshot}/keyed")
+    for day in ("20250901", "20250902"):
+        lake.where(F.col("dt") == day).drop("dt").write.parquet(f"{snapshot}/bare/{day}")
+    for folder, bare in (("keyed", False), ("bare", True)):
+        scan = lambda day: ods_flow.day_partition_scan(spark, f"{snapshot}/{folder}", day, bare)
+        assert sorted(map(tuple, scan("2025-09-01").collect())) == sorted(map(tuple, lake.where("dt = '20250901'").select(*scan("20250901").columns).collect()))
+        assert scan("20250905").count() == 0
