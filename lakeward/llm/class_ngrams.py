@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from lakeward.llm.words import lower_words
 from lakeward.session import run_dir
 
 END = b"\n"  # no word holds white space
+PARTS = 256  # shares of the common words; a task adds up the neighbours of whole shares
 
 
 @dataclass(frozen=True)
@@ -73,41 +75,92 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
 def contexts(docs: DataFrame, text: str, codes: dict[bytes, int]) -> DataFrame:
     """Neighbouring words; a text begins after an end token.
 
-    Pairs of common words have their codes ``before`` and ``after`` and a count ``n``. Each rare ``word`` has a row
-    for every place, with the codes beside it (-1 for a rare word) and the rare word that comes ``next``, if any.
+    Each rare ``word`` has a row for every place, with the codes of the common words beside it (-1 for a rare word) and
+    the rare word that comes ``next``, if any. Neighbours that are both common come as packed ``links`` of their ``part``:
+    a link is a word's code times twice the number of codes, plus the code of a word after it or, behind those, before it.
     """
     size, shared = max(len(codes), 1), docs.sparkSession.sparkContext.broadcast(codes)
-    names = ["word", "before", "after", "next", "n"]
-
-    def pack(rare: list, pairs: list[np.ndarray]) -> pa.RecordBatch:
-        pair, n = np.unique(np.concatenate([np.zeros(0, np.int64), *pairs]), return_counts=True)
-        word, before, after, following = zip(*rare) if rare else ((), (), (), ())
-        column = lambda own, kind, other: pa.concat_arrays([pa.array(own, kind), other])
-        none = pa.nulls(len(pair), pa.binary())
-        return pa.record_batch(
-            [column(word, pa.binary(), none), column(before, pa.int32(), pa.array((pair // size).astype(np.int32))),
-             column(after, pa.int32(), pa.array((pair % size).astype(np.int32))), column(following, pa.binary(), none),
-             column(np.ones(len(rare), np.int64), pa.int64(), pa.array(n.astype(np.int64)))], names=names)
+    schema = "word binary, before int, after int, next binary, part int, links binary, n binary"
+    kinds = [pa.binary(), pa.int32(), pa.int32(), pa.binary(), pa.int32(), pa.binary(), pa.binary()]
+
+    def pack(columns: list) -> pa.RecordBatch:
+        filled = max(map(len, columns))
+        arrays = [pa.array(c, kind) if len(c) else pa.nulls(filled, kind) for c, kind in zip(columns, kinds)]
+        return pa.record_batch(arrays, names=["word", "before", "after", "next", "part", "links", "n"])
+
+    def linked(pairs: list[np.ndarray]) -> pa.RecordBatch:
+        pair, n = np.unique(np.concatenate(pairs), return_counts=True)
+        before, after = pair // size, pair % size
+        links = np.concatenate([before * 2 * size + after, after * 2 * size + size + before])
+        part = (np.concatenate([before, after]) % PARTS).astype(np.int16)
+        order = np.argsort(part, kind="stable")
+        links, n, ends = links[order], np.tile(n, 2)[order], np.cumsum(np.bincount(part, minlength=PARTS))
+        pieces = [(i, slice(ends[i - 1] if i else 0, ends[i])) for i in np.unique(part).tolist()]
+        return pack([[], [], [], [], [i for i, _ in pieces], [links[s].tobytes() for _, s in pieces], [n[s].tobytes() for _, s in pieces]])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, rare, pairs, held = shared.value, [], [], 0
+        code, rare, pairs, held = shared.value, ([], [], [], []), [], 0
         for batch in batches:
             for value in batch.column(0):
                 words = [END, *lower_words(value.as_py()), END]
-                ids = np.fromiter((code.get(w, -1) for w in words), np.int64, len(words))
+                ids = np.fromiter(map(code.get, words, repeat(-1)), np.int64, len(words))
                 left, right = ids[:-1], ids[1:]
                 both = (left >= 0) & (right >= 0)
                 pairs.append(left[both] * size + right[both])
                 at = np.flatnonzero(ids < 0)
-                for i, before, after in zip(at.tolist(), ids[at - 1].tolist(), ids[at + 1].tolist()):
-                    rare.append((words[i], before, after, words[i + 1] if after < 0 else None))
+                after = ids[at + 1].tolist()
+                rare[0].extend(words[i] for i in at.tolist())
+                rare[1].extend(ids[at - 1].tolist())
+                rare[2].extend(after)
+                rare[3].extend(words[i + 1] if follower < 0 else None for i, follower in zip(at.tolist(), after))
                 held += len(words)
                 if held > 3_000_000:
-                    yield pack(rare, pairs)
-                    rare, pairs, held = [], [], 0
-        yield pack(rare, pairs)
+                    yield pack([*rare, [], [], []])
+                    yield linked(pairs)
+                    rare, pairs, held = ([], [], [], []), [], 0
+        if pairs:
+            yield pack([*rare, [], [], []])
+            yield linked(pairs)
 
-    return docs.select(F.col(text).cast("binary")).mapInArrow(find, "word binary, before int, after int, next binary, n long")
+    return docs.select(F.col(text).cast("binary")).mapInArrow(find, schema)
+
+
+def summed_links(found: DataFrame) -> DataFrame:
+    """Packed ``links`` with their counts ``n``, those of a part together; repeats are added up as far as memory allows."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, counts, held, summed = [], [], 0, 0
+
+        def merge() -> None:
+            nonlocal links, counts, held, summed
+            every, n = np.concatenate(links), np.concatenate(counts)
+            order = np.argsort(every, kind="stable")
+            every, n = every[order], n[order]
+            starts = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
+            links, counts = [every[starts]], [np.add.reduceat(n, starts)]
+            held = summed = len(starts)
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            for start in range(0, held, 500_000):
+                piece = slice(start, start + 500_000)
+                yield pa.record_batch([pa.array([x[0][piece].tobytes()], pa.binary()) for x in (links, counts)], names=["links", "n"])
+
+        for batch in batches:
+            for some, n in zip(batch.column(0), batch.column(1)):
+                links.append(np.frombuffer(some.as_buffer(), np.int64).copy())
+                counts.append(np.frombuffer(n.as_buffer(), np.int64).copy())
+                held += len(links[-1])
+                if held > summed + 2_000_000:
+                    merge()
+                    if held > 4_000_000:
+                        yield from packed()
+                        links, counts, held, summed = [], [], 0, 0
+        if links:
+            merge()
+            yield from packed()
+
+    parts = found.filter("part IS NOT NULL").select("links", "n", "part").repartition("part")
+    return parts.select("links", "n").mapInArrow(add, "links binary, n binary")
 
 
 def _summed(rows: DataFrame, shape: tuple[int, int]) -> np.ndarray:
@@ -121,23 +174,49 @@ def _nonzero(total: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(slots), pa.array(total[slots].astype(np.int64))], names=["slot", "n"])
 
 
-def beside_common(links: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
-    """Per common word, how often each class comes after it, then how often before it, among common words."""
-    size, width = len(class_of), 2 * classes
+def beside_common(links: DataFrame, old: np.ndarray, new: np.ndarray, classes: int) -> np.ndarray:
+    """How the counts of classes beside each common word change when the common words go from ``old`` to ``new`` classes.
+
+    Per word, the classes that come after it, then those before it. Words whose class stays aren't counted again. A class of
+    -1 is unknown, so that changes from unknown classes are full counts.
+    """
+    size, width = len(new), 2 * classes
+    moved = np.tile(old != new, 2)
+    slots = [np.r_[kind, np.where(kind < 0, -1, kind + classes)] for kind in (old, new)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * width)
         for batch in batches:
-            word, near, n = (batch.column(i).to_numpy() for i in range(3))
-            kind = class_of[near % size]
-            known = kind >= 0
-            slots = word.astype(np.int64) * width + near // size * classes + kind
-            np.add.at(total, slots[known], n[known])
+            for some, n in zip(batch.column(0), batch.column(1)):
+                link = np.frombuffer(some.as_buffer(), np.int64)
+                word = link // (2 * size)
+                near = link - word * (2 * size)
+                hit = np.flatnonzero(moved[near])
+                word, near, n = word[hit] * width, near[hit], np.frombuffer(n.as_buffer(), np.int64)[hit]
+                for slot, sign in zip(slots, (-1, 1)):
+                    kind = slot[near]
+                    known = kind >= 0
+                    np.add.at(total, word[known] + kind[known], sign * n[known])
         yield _nonzero(total)
 
     return _summed(links.mapInArrow(count, "slot long, n long"), (size, width))
 
 
+def among_first(links: DataFrame, size: int, first: int) -> np.ndarray:
+    """How often each of the ``first`` commonest words follows another of them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(first * first)
+        for batch in batches:
+            for some, n in zip(batch.column(0), batch.column(1)):
+                word, near = np.divmod(np.frombuffer(some.as_buffer(), np.int64), 2 * size)
+                hit = (word < first) & (near < first)
+                np.add.at(total, word[hit] * first + near[hit], np.frombuffer(n.as_buffer(), np.int64)[hit])
+        yield _nonzero(total)
+
+    return _summed(links.mapInArrow(count, "slot long, n long"), (first, first))
+
+
 def beside_rare(rare: DataFrame, size: int, classes: int) -> np.ndarray:
     """Per common word, how often rare words of each class come after it, then before it."""
     width = 2 * classes
@@ -237,32 +316,25 @@ def fit(docs: DataFrame, text: str = "text", settings: Settings = Settings()) ->
     common = {bytes(r.word): r.n for r in counts.orderBy(F.desc("n"), "word").limit(settings.common).toLocalIterator()}
     size = max(len(common), 1)
     found = stored(contexts(docs, text, {word: i for i, word in enumerate(common)}), "word-contexts")
-    pairs = found.filter("word IS NULL")
-    links = pairs.select(F.col("before").alias("word"), F.col("after").alias("near"), "n").union(
-        pairs.select("after", F.col("before") + size, "n")
-    )
-    links = stored(links.repartition("word").groupBy("word", "near").agg(F.sum("n").alias("n")), "common-neighbours")
+    links = stored(summed_links(found), "common-neighbours")
     places = found.filter("word IS NOT NULL")
     beside = lambda side: F.collect_list(F.when(F.col(side) >= 0, F.col(side))).alias(f"{side}s")
     words = stored(places.groupBy("word").agg(F.count("*").alias("n"), beside("before"), beside("after")), "rare-neighbours")
     touching = places.filter("next IS NOT NULL").select("word", "next")
 
     first = min(settings.first, size)
-    start = np.zeros((first, first))
-    for r in links.filter((F.col("word") < first) & (F.col("near") < first)).collect():  # at most first * first rows
-        start[r.word, r.near] = r.n
-    class_of = np.full(size, -1)
-    class_of[:first] = exchange_classes(start, classes, settings.sweeps)
+    class_of, unknown = np.full(size, -1), np.full(size, -1)
+    class_of[:first] = exchange_classes(among_first(links, size, first), classes, settings.sweeps)
+    near = beside_common(links, unknown, class_of, classes)
     far, between = np.zeros((size, 2 * classes)), np.zeros((classes, classes))
     rare, slots = None, words.select("word", F.array().cast("array<int>").alias("far")).limit(0)
     for _ in range(settings.rounds):
         for _ in range(settings.sweeps):
-            near = beside_common(links, class_of, classes)
             best = ((near + far) @ likeness(class_pairs(class_of, near, far, between))).argmax(axis=1)
+            near += beside_common(links, class_of, best, classes)
             moved, class_of = np.count_nonzero(best != class_of), best
             if moved <= size // 200:
                 break
-        near = beside_common(links, class_of, classes)
         gains = likeness(class_pairs(class_of, near, far, between))
         known = words.join(slots, "word", "left").withColumn("far", F.coalesce("far", F.array().cast("array<int>")))
         rare = stored(choose_rare(known, class_of, gains), "rare-classes")
@@ -298,7 +370,11 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     (by smoothed word counts alone) and ``class_score`` (by the class model).
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model.common)
+    shared = spark.sparkContext.broadcast({word: i for i, word in enumerate(model.common)})
+    # the last entry, at -1, stands for words that aren't common
+    common_logs = np.log10([*(n + 1 for n, _ in model.common.values()), 1])
+    common_kinds = np.array([*(kind for _, kind in model.common.values()), -1])
+    end = model.common.get(END, (0, model.unseen))[1]
     transition, class_log, unseen = model.transition, model.class_log, model.unseen
     place = pa.struct([("at", pa.int32()), ("left", pa.int32()), ("right", pa.int32()), ("word", pa.binary())])
     part_kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("count_logs", pa.float64()), ("class_score", pa.float64()), ("rare", pa.list_(place))])
@@ -306,28 +382,25 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     @F.arrow_udf(parts)
     def local_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = {w: (np.log10(n + 1), kind) for w, (n, kind) in shared.value.items()}
-        other, end = (0.0, -1), known.get(END, (0.0, unseen))[1]
+        code = shared.value
         for texts in batches:
-            rows = []
+            totals, places, rare_words = [], [], []
             for value in texts:
                 words = [*lower_words(value.as_py()), END]
-                logs, kinds = np.array([known.get(w, other) for w in words]).T
-                kinds = np.r_[end, kinds.astype(np.int64), -1]  # nothing follows the end token
+                codes = np.fromiter(map(code.get, words, repeat(-1)), np.int64, len(words))
+                logs, kinds = common_logs[codes], np.r_[end, common_kinds[codes], -1]  # nothing follows the end token
                 left, right = kinds[:-2], kinds[1:-1]
                 both, at = (left >= 0) & (right >= 0), np.flatnonzero(right < 0)
-                rows.append(
-                    {
-                        "n_tokens": len(words),
-                        "n_known": len(words) - len(at),
-                        "count_logs": logs.sum(),
-                        "class_score": transition[left[both], right[both]].sum() + (logs - class_log[right])[right >= 0].sum(),
-                        "rare": [
-                            {"at": i, "left": a, "right": b, "word": words[i]} for i, a, b in zip(at.tolist(), left[at].tolist(), kinds[at + 2].tolist())
-                        ],
-                    }
-                )
-            yield pa.array(rows, part_kind)
+                own = transition[left[both], right[both]].sum() + (logs - class_log[right])[right >= 0].sum()
+                totals.append((len(words), len(words) - len(at), logs.sum(), own))
+                places.append(np.array([at, left[at], kinds[at + 2]], np.int32))
+                rare_words.extend(words[i] for i in at.tolist())
+            ends = np.cumsum([0, *(p.shape[1] for p in places)])
+            columns = [*map(pa.array, np.concatenate([np.zeros((3, 0), np.int32), *places], axis=1)), pa.array(rare_words, pa.binary())]
+            rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, fields=list(place)))
+            n_tokens, n_known, count_logs, class_score = zip(*totals) if totals else ((), (), (), ())
+            fields = [pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(count_logs, pa.float64()), pa.array(class_score, pa.float64()), rare]
+            yield pa.StructArray.from_arrays(fields, fields=list(part_kind))
 
     @F.arrow_udf("double")
     def rare_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -78,3 +78,25 @@ def test_an_empty_corpus(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     out = cn.score(docs, cn.fit(docs.limit(0), settings=SMALL)).first()
     assert out.lm.n_known == 0 and math.isfinite(out.lm.class_score)
+
+
+def test_counting_only_moved_words_gives_the_same_table_as_a_full_recount(spark):
+    docs = spark.createDataFrame(made_docs(), "doc_id long, text string, n long")
+    texts = [[cn.END, *(r.text or "").lower().encode().split(), cn.END] for r in docs.collect()]
+    common = [w for w, _ in Counter(w for words in texts for w in words).most_common(20)]
+    code = {w: i for i, w in enumerate(common)}
+    links = cn.summed_links(cn.contexts(docs.repartition(5), "text", code)).persist()
+    rng = np.random.default_rng(1)
+    start = rng.integers(-1, 4, 20)  # some classes are still unknown
+    moved = np.where(rng.random(20) < 0.3, 3, start)
+    plain = np.zeros((20, 8))
+    for words in texts:
+        for a, b in zip(words, words[1:]):
+            if a in code and b in code:
+                if moved[code[b]] >= 0:
+                    plain[code[a], moved[code[b]]] += 1
+                if moved[code[a]] >= 0:
+                    plain[code[b], 4 + moved[code[a]]] += 1
+    unknown = np.full(20, -1)
+    stepwise = cn.beside_common(links, unknown, start, 4) + cn.beside_common(links, start, moved, 4)
+    assert (stepwise == plain).all() and (cn.beside_common(links, unknown, moved, 4) == plain).all()
