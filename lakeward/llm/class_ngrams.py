@@ -94,7 +94,7 @@ def contexts(docs: DataFrame, text: str, codes: dict[bytes, int]) -> DataFrame:
         links = np.concatenate([before * 2 * size + after, after * 2 * size + size + before])
         part = (np.concatenate([before, after]) % PARTS).astype(np.int16)
         order = np.argsort(part, kind="stable")
-        links, n, ends = links[order], np.tile(n, 2)[order], np.cumsum(np.bincount(part, minlength=PARTS))
+        links, n, ends = links[order], np.tile(n.astype(np.int32), 2)[order], np.cumsum(np.bincount(part, minlength=PARTS))
         pieces = [(i, slice(ends[i - 1] if i else 0, ends[i])) for i in np.unique(part).tolist()]
         return pack([[], [], [], [], [i for i, _ in pieces], [links[s].tobytes() for _, s in pieces], [n[s].tobytes() for _, s in pieces]])
 
@@ -114,7 +114,7 @@ def contexts(docs: DataFrame, text: str, codes: dict[bytes, int]) -> DataFrame:
                 rare[2].extend(after)
                 rare[3].extend(words[i + 1] if follower < 0 else None for i, follower in zip(at.tolist(), after))
                 held += len(words)
-                if held > 3_000_000:
+                if held > 1_000_000:
                     yield pack([*rare, [], [], []])
                     yield linked(pairs)
                     rare, pairs, held = ([], [], [], []), [], 0
@@ -126,41 +126,36 @@ def contexts(docs: DataFrame, text: str, codes: dict[bytes, int]) -> DataFrame:
 
 
 def summed_links(found: DataFrame) -> DataFrame:
-    """Packed ``links`` with their counts ``n``, those of a part together; repeats are added up as far as memory allows."""
+    """Packed ``links`` with their counts ``n``; repeats in a part are added up as far as memory allows."""
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, counts, held, summed = [], [], 0, 0
-
-        def merge() -> None:
-            nonlocal links, counts, held, summed
-            every, n = np.concatenate(links), np.concatenate(counts)
-            order = np.argsort(every, kind="stable")
-            every, n = every[order], n[order]
-            starts = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
-            links, counts = [every[starts]], [np.add.reduceat(n, starts)]
-            held = summed = len(starts)
-
-        def packed() -> Iterator[pa.RecordBatch]:
-            for start in range(0, held, 500_000):
-                piece = slice(start, start + 500_000)
-                yield pa.record_batch([pa.array([x[0][piece].tobytes()], pa.binary()) for x in (links, counts)], names=["links", "n"])
+    def summed(links: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        every = np.concatenate(links)
+        order = np.argsort(every, kind="stable")
+        every = every[order]
+        starts = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
+        return every[starts], np.add.reduceat(np.concatenate(counts)[order], starts)
+
+    def packed(*columns: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([c.tobytes()], pa.binary()) for c in columns], names=["links", "n"])
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, counts, held, last = [], [], 0, None
         for batch in batches:
-            for some, n in zip(batch.column(0), batch.column(1)):
+            for part, some, n in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                if links and (part != last or held > 1_000_000):
+                    whole, total = summed(links, counts)
+                    links, counts, held = [whole], [total], len(whole)
+                    if part != last or held > 500_000:
+                        yield packed(whole, total)
+                        links, counts, held = [], [], 0
                 links.append(np.frombuffer(some.as_buffer(), np.int64).copy())
-                counts.append(np.frombuffer(n.as_buffer(), np.int64).copy())
-                held += len(links[-1])
-                if held > summed + 2_000_000:
-                    merge()
-                    if held > 4_000_000:
-                        yield from packed()
-                        links, counts, held, summed = [], [], 0, 0
+                counts.append(np.frombuffer(n.as_buffer(), np.int32).astype(np.int64))
+                held, last = held + len(links[-1]), part
         if links:
-            merge()
-            yield from packed()
+            yield packed(*summed(links, counts))
 
-    parts = found.filter("part IS NOT NULL").select("links", "n", "part").repartition("part")
-    return parts.select("links", "n").mapInArrow(add, "links binary, n binary")
+    parts = found.filter("part IS NOT NULL").select("part", "links", "n").repartition("part").sortWithinPartitions("part")
+    return parts.mapInArrow(add, "links binary, n binary")
 
 
 def _summed(rows: DataFrame, shape: tuple[int, int]) -> np.ndarray:
