@@ -72,6 +72,25 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(F.col(text).cast("binary")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def pack_links(links: np.ndarray, n: np.ndarray) -> bytes:
+    """Sorted links and their counts in planes that compress well: gaps in pieces of 16 bits, counts below 255 in a byte."""
+    gaps = np.diff(links, prepend=0)
+    pieces = ((gaps >> shift & 0xFFFF).astype(np.uint16) for shift in (0, 16, 32))
+    planes = [np.array([len(links)]), *pieces, np.minimum(n, 255).astype(np.uint8), n[n >= 255].astype(np.int64)]
+    return b"".join(plane.tobytes() for plane in planes)
+
+
+def unpack_links(packed: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+    plane = lambda kind, start, count=-1: np.frombuffer(packed.as_buffer(), kind, count, start)
+    size = int(plane(np.int64, 0, 1)[0])
+    low, middle, high = plane(np.uint16, 8, 3 * size).reshape(3, size)
+    n = plane(np.uint8, 8 + 6 * size, size).astype(np.float64)
+    large = np.flatnonzero(n == 255)
+    if len(large):
+        n[large] = plane(np.int64, 8 + 7 * size)
+    return np.cumsum(low + (middle.astype(np.int64) << 16) + (high.astype(np.int64) << 32)), n
+
+
 def contexts(docs: DataFrame, text: str, codes: dict[bytes, int]) -> DataFrame:
     """Neighbouring words; a text begins after an end token.
 
@@ -80,23 +99,23 @@ def contexts(docs: DataFrame, text: str, codes: dict[bytes, int]) -> DataFrame:
     a link is a word's code times twice the number of codes, plus the code of a word after it or, behind those, before it.
     """
     size, shared = max(len(codes), 1), docs.sparkSession.sparkContext.broadcast(codes)
-    schema = "word binary, before int, after int, next binary, part int, links binary, n binary"
-    kinds = [pa.binary(), pa.int32(), pa.int32(), pa.binary(), pa.int32(), pa.binary(), pa.binary()]
+    schema = "word binary, before int, after int, next binary, part int, links binary"
+    kinds = [pa.binary(), pa.int32(), pa.int32(), pa.binary(), pa.int32(), pa.binary()]
 
     def pack(columns: list) -> pa.RecordBatch:
         filled = max(map(len, columns))
         arrays = [pa.array(c, kind) if len(c) else pa.nulls(filled, kind) for c, kind in zip(columns, kinds)]
-        return pa.record_batch(arrays, names=["word", "before", "after", "next", "part", "links", "n"])
+        return pa.record_batch(arrays, names=["word", "before", "after", "next", "part", "links"])
 
     def linked(pairs: list[np.ndarray]) -> pa.RecordBatch:
         pair, n = np.unique(np.concatenate(pairs), return_counts=True)
         before, after = pair // size, pair % size
         links = np.concatenate([before * 2 * size + after, after * 2 * size + size + before])
-        part = (np.concatenate([before, after]) % PARTS).astype(np.int16)
-        order = np.argsort(part, kind="stable")
-        links, n, ends = links[order], np.tile(n.astype(np.int32), 2)[order], np.cumsum(np.bincount(part, minlength=PARTS))
+        part = np.concatenate([before, after]) % PARTS
+        order = np.argsort(part * (2 * size * size) + links)
+        links, n, ends = links[order], np.tile(n, 2)[order], np.cumsum(np.bincount(part, minlength=PARTS))
         pieces = [(i, slice(ends[i - 1] if i else 0, ends[i])) for i in np.unique(part).tolist()]
-        return pack([[], [], [], [], [i for i, _ in pieces], [links[s].tobytes() for _, s in pieces], [n[s].tobytes() for _, s in pieces]])
+        return pack([[], [], [], [], [i for i, _ in pieces], [pack_links(links[s], n[s]) for _, s in pieces]])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, rare, pairs, held = shared.value, ([], [], [], []), [], 0
@@ -115,18 +134,18 @@ def contexts(docs: DataFrame, text: str, codes: dict[bytes, int]) -> DataFrame:
                 rare[3].extend(words[i + 1] if follower < 0 else None for i, follower in zip(at.tolist(), after))
                 held += len(words)
                 if held > 1_000_000:
-                    yield pack([*rare, [], [], []])
+                    yield pack([*rare, [], []])
                     yield linked(pairs)
                     rare, pairs, held = ([], [], [], []), [], 0
         if pairs:
-            yield pack([*rare, [], [], []])
+            yield pack([*rare, [], []])
             yield linked(pairs)
 
     return docs.select(F.col(text).cast("binary")).mapInArrow(find, schema)
 
 
 def summed_links(found: DataFrame) -> DataFrame:
-    """Packed ``links`` with their counts ``n``; repeats in a part are added up as far as memory allows."""
+    """Packed ``links``; repeats in a part are added up as far as memory allows."""
 
     def summed(links: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         every = np.concatenate(links)
@@ -135,27 +154,28 @@ def summed_links(found: DataFrame) -> DataFrame:
         starts = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
         return every[starts], np.add.reduceat(np.concatenate(counts)[order], starts)
 
-    def packed(*columns: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array([c.tobytes()], pa.binary()) for c in columns], names=["links", "n"])
+    def packed(whole: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([pack_links(whole, total)], pa.binary())], names=["links"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts, held, last = [], [], 0, None
         for batch in batches:
-            for part, some, n in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            for part, some in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if links and (part != last or held > 1_000_000):
                     whole, total = summed(links, counts)
                     links, counts, held = [whole], [total], len(whole)
                     if part != last or held > 500_000:
                         yield packed(whole, total)
                         links, counts, held = [], [], 0
-                links.append(np.frombuffer(some.as_buffer(), np.int64).copy())
-                counts.append(np.frombuffer(n.as_buffer(), np.int32).astype(np.int64))
-                held, last = held + len(links[-1]), part
+                more, n = unpack_links(some)
+                links.append(more)
+                counts.append(n)
+                held, last = held + len(more), part
         if links:
             yield packed(*summed(links, counts))
 
-    parts = found.filter("part IS NOT NULL").select("part", "links", "n").repartition("part").sortWithinPartitions("part")
-    return parts.mapInArrow(add, "links binary, n binary")
+    parts = found.filter("part IS NOT NULL").select("part", "links").repartition("part").sortWithinPartitions("part")
+    return parts.mapInArrow(add, "links binary")
 
 
 def _summed(rows: DataFrame, shape: tuple[int, int]) -> np.ndarray:
@@ -182,12 +202,12 @@ def beside_common(links: DataFrame, old: np.ndarray, new: np.ndarray, classes: i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * width)
         for batch in batches:
-            for some, n in zip(batch.column(0), batch.column(1)):
-                link = np.frombuffer(some.as_buffer(), np.int64)
+            for some in batch.column(0):
+                link, n = unpack_links(some)
                 word = link // (2 * size)
                 near = link - word * (2 * size)
                 hit = np.flatnonzero(moved[near])
-                word, near, n = word[hit] * width, near[hit], np.frombuffer(n.as_buffer(), np.int64)[hit]
+                word, near, n = word[hit] * width, near[hit], n[hit]
                 for slot, sign in zip(slots, (-1, 1)):
                     kind = slot[near]
                     known = kind >= 0
@@ -203,10 +223,11 @@ def among_first(links: DataFrame, size: int, first: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(first * first)
         for batch in batches:
-            for some, n in zip(batch.column(0), batch.column(1)):
-                word, near = np.divmod(np.frombuffer(some.as_buffer(), np.int64), 2 * size)
+            for some in batch.column(0):
+                link, n = unpack_links(some)
+                word, near = np.divmod(link, 2 * size)
                 hit = (word < first) & (near < first)
-                np.add.at(total, word[hit] * first + near[hit], np.frombuffer(n.as_buffer(), np.int64)[hit])
+                np.add.at(total, word[hit] * first + near[hit], n[hit])
         yield _nonzero(total)
 
     return _summed(links.mapInArrow(count, "slot long, n long"), (first, first))
@@ -223,7 +244,7 @@ def beside_rare(rare: DataFrame, size: int, classes: int) -> np.ndarray:
             for column, shift in ((1, 0), (2, classes)):  # a word after the common one, or before it
                 codes = batch.column(column)
                 slots = codes.flatten().to_numpy().astype(np.int64) * width + shift + np.repeat(kind, codes.value_lengths().to_numpy())
-                np.add.at(total, slots, 1)
+                np.add.at(total, slots, 1.0)
         yield _nonzero(total)
 
     rows = rare.select("class", "befores", "afters").mapInArrow(count, "slot long, n long")
@@ -303,7 +324,7 @@ def fit(docs: DataFrame, text: str = "text", settings: Settings = Settings()) ->
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         path = run_dir(spark, name)
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
         return spark.read.parquet(path)
 
     counts = stored(word_counts(docs, text), "word-counts")
@@ -410,7 +431,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     path = run_dir(spark, "language-scores")
     others = F.struct(F.lit(0).alias("_"), *(F.col(c) for c in docs.columns if c != text)).alias("row")
-    docs.select(others, local_parts(F.col(text).cast("binary")).alias("lm"), F.monotonically_increasing_id().alias("id")).write.parquet(path)
+    docs.select(others, local_parts(F.col(text).cast("binary")).alias("lm"), F.monotonically_increasing_id().alias("id")).write.parquet(path, compression="zstd")
     scored = spark.read.parquet(path)
     rare = scored.select("id", F.explode("lm.rare").alias("r")).select("id", "r.*").join(model.rare, "word", "left")
     count = F.coalesce("n", F.lit(0))

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from lakeward.llm import class_ngrams as cn
 
@@ -80,6 +81,13 @@ def test_an_empty_corpus(spark):
     assert out.lm.n_known == 0 and math.isfinite(out.lm.class_score)
 
 
+def test_packed_links_come_back():
+    links, n = np.array([0, 3, 70_000, 2**40, 2**47]), np.array([1, 254, 255, 256, 2**40])
+    for some in (slice(0, 0), slice(0, 2), slice(0, 5), slice(2, 5)):
+        back = cn.unpack_links(pa.scalar(cn.pack_links(links[some], n[some]), pa.binary()))
+        assert back[0].tolist() == links[some].tolist() and back[1].tolist() == n[some].tolist()
+
+
 def test_counting_only_moved_words_gives_the_same_table_as_a_full_recount(spark):
     docs = spark.createDataFrame(made_docs(), "doc_id long, text string, n long")
     texts = [[cn.END, *(r.text or "").lower().encode().split(), cn.END] for r in docs.collect()]
