@@ -320,16 +320,24 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarr
 
 def fit(docs: DataFrame, text: str = "text", settings: Settings = Settings()) -> Model:
     """Learn from every text of ``docs``."""
-    spark, classes = docs.sparkSession, settings.classes
+    spark, classes, paths = docs.sparkSession, settings.classes, {}
+
+    def free(name: str) -> None:
+        if name in paths:
+            spark.createDataFrame([], "word binary").write.mode("overwrite").parquet(paths.pop(name))
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` read back from a table of this run; it takes the place of the last round's."""
         path = run_dir(spark, name)
         rows.write.parquet(path, compression="zstd")
+        free(name)
+        paths[name] = path
         return spark.read.parquet(path)
 
     counts = stored(word_counts(docs, text), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = {bytes(r.word): r.n for r in counts.orderBy(F.desc("n"), "word").limit(settings.common).toLocalIterator()}
+    free("word-counts")
     size = max(len(common), 1)
     found = stored(contexts(docs, text, {word: i for i, word in enumerate(common)}), "word-contexts")
     links = stored(summed_links(found), "common-neighbours")
@@ -361,6 +369,8 @@ def fit(docs: DataFrame, text: str = "text", settings: Settings = Settings()) ->
         between = _summed(joined.groupBy((F.col("class") * classes + F.col("then")).alias("slot")).agg(F.count("*").alias("n")), between.shape)
         slots = joined.select("word", F.col("then").alias("slot")).union(joined.select("next", F.col("class") + classes))
         slots = slots.groupBy("word").agg(F.collect_list("slot").alias("far"))
+    for name in ("word-contexts", "common-neighbours", "rare-neighbours", "rare-pairs"):
+        free(name)
     followed = class_pairs(class_of, near, far, between) + 0.1
     held = np.ones(classes)  # one count is left for unseen words
     np.add.at(held, class_of[: len(common)], np.fromiter(common.values(), np.int64, len(common)) + 1)
