@@ -47,19 +47,24 @@ def dataset_copy(spark: SparkSession, root: str, dest: str | None = None, fmt: s
     return exports.read_copy(spark, dest, fmt, COUPON_PULLS)
 
 
-def tolerant_csv_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Bulk-load the landed CSV lines under the eight load options; report every line's fate.
-
-    Loaded rows are appended to ``target``; rejected lines are kept apart
-    beside it with their raw bytes.
+def tolerant_csv_load(
+    spark: SparkSession, root: str, target: str | None = None, source: str | None = None, layout: load.Layout = load.Layout()
+) -> DataFrame:
+    """Bulk-load landed CSV lines under the eight load options; report every line's fate.
+
+    Lines come from the text files at ``source`` or else from the table of landed
+    lines. They are parsed once: the report is stored, then its loaded rows are
+    appended to ``target`` and the rejected lines kept beside it with their raw bytes.
     """
     start(spark)
-    lines = spark.read.schema(LOAD_LINES).parquet(table_path(root, "load_lines"))
-    base = target or run_dir(spark, "tolerant_csv_load") + "/coupons"
-    report = load.tolerant_load(lines)
+    lines = load.read_lines(spark, source) if source else spark.read.schema(LOAD_LINES).parquet(table_path(root, "load_lines"))
+    run = run_dir(spark, "tolerant_csv_load")
+    load.tolerant_load(lines, layout).write.parquet(f"{run}/report")
+    report = spark.read.parquet(f"{run}/report")
+    base = target or f"{run}/coupons"
     load.append_loaded(report, base)
-    load.write_rejects(report, lines, base + "_rejected")
-    return report
+    load.write_rejects(report, base + "_rejected")
+    return report.drop("rejected_line")
 
 
 COUNTRY_JSON_EXTRACT_SQL = "SELECT id, name, short_name, culture FROM country"

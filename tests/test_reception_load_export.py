@@ -1,10 +1,13 @@
+import csv
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeward.operators import exports, load, reception
+from lakeward.plans import extracts
 from lakeward.plans import reception as reception_jobs
 from lakeward.sources import exchange
 from lakeward.sources.tables import RECEPTION_EVENTS
@@ -175,3 +178,35 @@ def test_load_takes_long_fields_carriage_returns_and_plain_numbers_only(spark):
     assert [got[i].status for i in range(2, 7)] == ["loaded", "loaded", "rejected", "rejected", "loaded"]
     assert len(got[2].name) == 200_000 and got[3].name == "a\rb" and got[6].amt == -1000.0
 
+
+
+def test_fields_are_split_as_a_csv_reader_does(spark):
+    # made-up lines of deliberately odd quoting
+    pick = random.Random(5)
+    lines = ["".join(pick.choices('",ab é\t', k=pick.randrange(1, 14))) for _ in range(3000)] + ['"' + '""' * 50_000 + '",x']
+    rows = spark.createDataFrame([(line,) for line in lines], "line string").select("line", load.fields(F.col("line")).alias("f")).collect()
+    csv.field_size_limit(200_000)
+    assert [r.f for r in rows] == [next(csv.reader([line])) for line in lines]
+
+
+def test_load_of_text_files_by_a_layout_of_the_caller(spark, scratch, tmp_path):
+    # made-up files, one with deliberately corrupted text; small blocks make several tasks read one file
+    good = [f"{i};x,{i}.25,2025-03-{i % 28 + 1:02d} 10:00".replace(";", ",") for i in range(400)]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(good).encode() + b"\r\n400,\xff\xfe,1.00,2025-03-01 10:00\r\nlast,x,1,\r\n")
+    (tmp_path / "b.csv").write_bytes(b"1,x,1,\nno,x,1,\n2,x,one,\n")
+    layout = load.Layout("n bigint, status_text string, price decimal(9,2), at timestamp", timestamp_format="yyyy-MM-dd HH:mm", header_lines=0, max_errors=2)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        numbered = load.read_lines(spark, str(tmp_path / "a.csv")).where("line_no <= 400").orderBy("line_no").collect()
+        assert [(r.line_no, bytes(r.line).decode()) for r in numbered] == list(enumerate(good, 1))
+        report = extracts.tolerant_csv_load(spark, "", f"{scratch}/prices", str(tmp_path), layout)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    fate = {(r.file_name[-5:], r.status): r["count"] for r in report.groupBy("file_name", "status").count().collect()}
+    assert fate == {("a.csv", "loaded"): 401, ("a.csv", "rejected"): 1, ("b.csv", "file_failed"): 1, ("b.csv", "rejected"): 2}
+    stored = spark.read.parquet(f"{scratch}/prices")
+    assert stored.columns == ["n", "status_text", "price", "at"]
+    assert {r.n: r.status_text for r in stored.collect()} == {**dict.fromkeys(range(400), "x"), 400: "??"}
+    rejected = {(r.file_name[-5:], r.line_no, bytes(r.line)) for r in spark.read.parquet(f"{scratch}/prices_rejected").collect()}
+    assert rejected == {("a.csv", 402, b"last,x,1,"), ("b.csv", 2, b"no,x,1,"), ("b.csv", 3, b"2,x,one,")}
