@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.compare import any_differs, changed_columns
 from lakeward.operators.partitions import read_partitioned, replace_partitions
+from lakeward.sources import exchange
 from lakeward.sources.tables import COUPON_PULLS, columns
 
 SNAPSHOT_COLUMNS = [
@@ -52,6 +53,20 @@ FROM s GROUP BY snapshot_dt, campaign_id, currency
 """
 
 
+def landed_pulls(spark: SparkSession, path: str) -> DataFrame:
+    """Pulls that landed below ``path`` as JSON lines, with the columns of the table of pulls.
+
+    A pull is a file, or a folder of files, named after its time in UTC, such as
+    ``20250901T0200.json``. Its name gives the snapshot day, and the time of records
+    that don't carry one. A record that doesn't fit the schema fails the load.
+    """
+    reader = spark.read.schema(COUPON_PULLS).options(**exchange.JSON_OPTIONS, mode="FAILFAST", recursiveFileLookup="true")
+    name = F.regexp_extract("_metadata.file_path", r"/(\d{8}T\d{4}[^/]*)(?:/|$)", 1)
+    rows = reader.json(path).withColumn("pull_file", name).where("pull_file <> ''")
+    time = F.to_timestamp(F.substring("pull_file", 1, 13), "yyyyMMdd'T'HHmm")
+    return rows.withColumns({"snapshot_dt": F.substring("pull_file", 1, 8), "pulled_at": F.coalesce("pulled_at", time)})
+
+
 def snapshots(pulls: DataFrame, key: str = "coupon_id", columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
     """Each day's snapshot: its last pull, one row per ``key`` (the latest ``pulled_at`` wins).
 

@@ -7,13 +7,17 @@ replica merge writes (the merged replica).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeward.operators import entity, profile, reconcile, volume
+from lakeward.operators.partitions import read_partitioned, replace_partitions
 from lakeward.functions.keys import as_timestamp
 from lakeward.plans.common import newest, start, table, timestamp_or
-from lakeward.session import ensure_checkpoint_dir, run_dir
+from lakeward.session import ensure_checkpoint_dir, list_files, run_dir
 from lakeward.sources.tables import AUDITED_TABLES, ENTITY_REPLICA, SKEW_KEYS, table_path
 
+REPLICA_PARTS = 16
+
 
 def session_count_reconcile(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:
     """Per day and dataset: warehouse event rows against their raw-lake copy."""
@@ -115,19 +119,26 @@ def replica_merge(spark: SparkSession, root: str, run_time=None, dest: str | Non
     """Merge the entity source into a copy of its replica and return the replica after the merge.
 
     The replica is stored as Parquet under ``dest`` (default: a fresh run
-    folder seeded with the given replica). The merged rows are checkpointed
-    before they replace the stored replica, because they are computed from
-    it. ``run_time`` defaults to the newest sync or update time on either side.
+    folder seeded with the given replica), in parts by entity id. The merged rows
+    are checkpointed, since they are computed from the stored ones, and replace them
+    once all are written: a merge that fails leaves the old replica readable.
+    ``run_time`` defaults to the newest sync or update time on either side.
     """
     start(spark)
     ensure_checkpoint_dir(spark)
+    parts = [{"part": str(i)} for i in range(REPLICA_PARTS)]
+
+    def store(rows: DataFrame) -> None:
+        replace_partitions(rows.withColumn("part", F.pmod(F.xxhash64("entity_id"), F.lit(REPLICA_PARTS))), dest, ["part"], parts)
+
     source = table(spark, root, "entity_source")
     if dest is None:
         dest = run_dir(spark, "replica_merge") + "/replica"
-        spark.read.schema(ENTITY_REPLICA).parquet(table_path(root, "entity_replica")).write.parquet(dest)
-    replica = spark.read.schema(ENTITY_REPLICA).parquet(dest)
+        store(table(spark, root, "entity_replica"))
+    elif any("/part=" not in file for file in list_files(spark, dest)):
+        raise ValueError(f"{dest} holds files outside the parts of a replica")
+    replica = read_partitioned(spark, dest, ENTITY_REPLICA)
     if run_time is None:
         run_time = max(t for t in (newest(replica, "synced_at"), newest(source, "updated_at")) if t is not None)
-    merged = entity.merge_replica(source, replica, as_timestamp(run_time)).checkpoint()
-    merged.write.mode("overwrite").parquet(dest)
-    return spark.read.schema(ENTITY_REPLICA).parquet(dest)
+    store(entity.merge_replica(source, replica, as_timestamp(run_time)).checkpoint())
+    return read_partitioned(spark, dest, ENTITY_REPLICA)

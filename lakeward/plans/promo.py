@@ -15,11 +15,14 @@ def pulls(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(COUPON_PULLS).parquet(table_path(root, "coupon_pulls"))
 
 
-def promo_snapshot_ingest(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
-    """Load every day's last pull as that day's snapshot, partitioned by day; read the table back."""
+def promo_snapshot_ingest(spark: SparkSession, root: str, dest: str | None = None, landed: str | None = None) -> DataFrame:
+    """Load every day's last pull as that day's snapshot, partitioned by day; read the table back.
+
+    ``landed`` names a folder of JSON pulls to load instead of the table of pulls.
+    """
     start(spark)
     dest = dest or run_dir(spark, "promo_snapshot_ingest") + "/snapshots"
-    promo.ingest_snapshots(pulls(spark, root), dest)
+    promo.ingest_snapshots(promo.landed_pulls(spark, landed) if landed else pulls(spark, root), dest)
     return promo.read_snapshots(spark, dest)
 
 

@@ -1,10 +1,12 @@
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from lakeward.operators import orders, promo, reception
 from lakeward.sources.tables import COUPON_PULLS, ORDER_EVENTS, RECEPTION_EVENTS
-from lakeward.streaming import indexes
+from lakeward.plans import promo as promo_jobs
+from lakeward.streaming import indexes, sinks
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2025, 9, 1, tzinfo=UTC)
@@ -55,6 +57,18 @@ def test_an_event_redelivered_with_another_time_is_indexed_once(spark, scratch):
     assert sorted(tuple(r) for r in rows) == [(1, T0.replace(tzinfo=None)), (9, None)]
 
 
+def test_a_batch_looks_for_its_ids_only_where_they_can_be(spark, scratch):
+    for start in (0, 1000, 2000):
+        spark.range(start, start + 1000).selectExpr("id event_id", "'d' dt").write.mode("append").partitionBy("dt").parquet(f"{scratch}/t")
+    schema = "event_id bigint, dt string"
+    batch = spark.createDataFrame([(1990, "d"), (1995, "e"), (3000, "e")], schema)
+    found = sinks.stored_keys(batch, f"{scratch}/t", schema, ["event_id"])
+    assert "GreaterThanOrEqual(event_id,1990)" in found._jdf.queryExecution().toString()
+    assert found.count() == 1010
+    sinks.append_unseen(batch, f"{scratch}/t", schema, ["event_id"], ["dt"])
+    assert spark.read.parquet(f"{scratch}/t").count() == 3001
+
+
 def test_freshness_counts_late_redeliveries_once_in_wide_windows(spark, scratch):
     first = [rec(1, "ERROR", 1, 0, 10), rec(2, "ERROR", 1, 0, 2 * 3600)]
     second = [rec(1, "ERROR", 1, 0, 26 * 3600), rec(3, "ERROR", 1, 0, 3 * 3600)]
@@ -117,3 +131,18 @@ def test_snapshots_take_the_last_pull_and_report_changes(spark):
     assert plaus == {"20250901": (3, None, True), "20250902": (2, 3, False)}
     roll = promo.campaign_rollup(snaps).where(F.col("snapshot_dt") == "20250902").collect()
     assert [(r.coupons, r.active, r.total_amount, r.redeemed) for r in roll] == [(2, 2, 1.0, 4)]
+
+
+def test_landed_json_pulls_become_snapshots(spark, scratch, tmp_path):
+    # made-up coupons; the last pull of the first day lacks one, and a report lies among the pulls
+    pulls = {"20250901T0200.json": [1, 2], "20250901T1400.json": [1], "late/20250902T0200.json": [1, 3]}
+    for name, ids in pulls.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        lines = [json.dumps({"coupon_id": i, "code": f" c{i}", "amount": 1.5, "valid_until": "2025-12-01", "extra": {"a": 1}}) for i in ids]
+        (tmp_path / name).write_text("\n".join(lines))
+    (tmp_path / "report.json").write_text('{"coupon_id": 9}')
+    table = f"{scratch}/snapshots"
+    for _ in range(2):
+        got = promo_jobs.promo_snapshot_ingest(spark, "", table, str(tmp_path)).collect()
+        assert {(r.snapshot_dt, r.coupon_id, r.code) for r in got} == {("20250901", 1, " c1"), ("20250902", 1, " c1"), ("20250902", 3, " c3")}
+        assert len(got) == 3 and {r.pulled_at for r in got} == {dt.datetime(2025, 9, 1, 14), dt.datetime(2025, 9, 2, 2)}
