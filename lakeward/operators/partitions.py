@@ -116,6 +116,17 @@ def scan_day(spark: SparkSession, dest: str, schema: str, day: str, part_col: st
     return read_partitioned(spark, dest, schema).where(F.col(part_col) == F.lit(day))
 
 
+def scan_day_folders(spark: SparkSession, base: str, schema: str, days: str, fmt: str = "parquet") -> DataFrame:
+    """Rows of the bare day folders ``<base>/<yyyyMMdd>`` that ``days`` names, with their day as ``dt``.
+
+    ``days`` is a day or a pattern such as ``202509*``. Other folders aren't listed;
+    a day without a folder gives no rows.
+    """
+    rows = read_or_empty(spark, f"{base}/{days}", schema, fmt)
+    day = F.regexp_extract("_metadata.file_path", r".*/(\d{8})/", 1) if rows.inputFiles() else F.lit("")
+    return rows.withColumn("dt", day)
+
+
 def register_partitions(spark: SparkSession, table: str, dest: str, schema: str, partition_cols: Sequence[str]) -> None:
     """Declare ``dest`` as a partitioned catalog table and register the partitions found on disk.
 
