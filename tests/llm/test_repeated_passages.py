@@ -1,8 +1,10 @@
 """Passage deduplication against a table of all long strings, on built texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,18 @@ def test_surroundings_sorted_in_slices_give_the_same_spans():
     whole = rp.merge_spans(rp.context_spans(rows))
     assert len(whole) == 39
     assert (rp.merge_spans(rp.context_spans(rows, 5)) == whole).all()
+
+
+def test_anchors_are_compared_a_few_at_a_time():
+    rng = np.random.default_rng(7)
+    texts = [rng.integers(97, 123, 100_000).astype(np.uint8).tobytes() for _ in range(160)]  # random letters
+    batches = [pa.record_batch([pa.array([i]), pa.array([i]), pa.array([t])], names=["doc", "key", "text"]) for i, t in enumerate(texts)]
+    rows = sum(len(rp.anchors(t)[0]) for t in texts) * rp.FIELDS.itemsize
+    tracemalloc.start()
+    try:
+        for _ in rp._find_anchors(5)(iter(batches)):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 3.5 * rows
