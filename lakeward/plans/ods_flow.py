@@ -124,8 +124,7 @@ def _recopy_days(spark: SparkSession, root: str, lake_dest: str, lake: DataFrame
 
 def _validate_stored(spark: SparkSession, root: str, ods_root: str, first: str, last: str) -> DataFrame:
     sessions, events = _warehouse(spark, root)
-    expected = ods.ods_tables(sessions, events, first, last, raw="warehouse")
-    return ods.validate(spark, expected, ods.read_ods(spark, ods_root), first, last)
+    return ods.validate_against(spark, sessions, events, ods.read_ods(spark, ods_root), first, last, raw="warehouse")
 
 
 def _repair_setup(spark: SparkSession, root: str, job: str, first, last):

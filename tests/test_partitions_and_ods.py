@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from lakeward.operators import ods, partitions
+from lakeward.operators.multiset import diff_counts
 from lakeward.plans import ods_flow
 from lakeward.sources.tables import FLOW_SESSION_EVENTS, FLOW_SESSIONS, LAKE_SESSION_EVENTS
 
@@ -205,3 +206,23 @@ def test_late_partition_refresh_rebuilds_only_late_days(spark, scratch):
     # window covering the loads of 2025-09-02: event 10 (day 1) landed then, so day 1 of prod_core is refreshed
     out = ods_flow.late_partition_refresh(spark, root, since="2025-09-02T00:00:00Z", until="2025-09-03T00:00:00Z").collect()
     assert [(r.event_date.day, r.dataset, r.late_rows, r.rows_after) for r in out] == [(1, "prod_core", 2, 2)]
+
+
+def test_validation_shuffles_digests_instead_of_rows(spark, capsys):
+    sessions, events = spark.createDataFrame([], FLOW_SESSIONS), spark.createDataFrame([], FLOW_SESSION_EVENTS)
+    stored = ods.ods_tables(sessions, events, "20250901", "20250902", raw="warehouse")
+    stored = {name: spark.createDataFrame([], df.schema) for name, df in stored.items()}
+    ods.validate_against(spark, sessions, events, stored, "20250901", "20250902", raw="warehouse").explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved
+    assert not [line for line in moved if "visitor_id" in line]
+
+
+def test_rows_are_equal_only_in_all_values(spark):
+    schema = "dt string, a string, b string, n double, at timestamp, tags array<string>"
+    near = [("ab", "c", 0.0, None, []), ("a", "bc", 0.0, None, []), (None, "", 0.0, None, []), ("", None, 0.0, None, []), ("-", "1:", None, None, [])]
+    near += [("x", "x", float("nan"), t(1), ["p"]), ("x", "x", float("nan"), t(1), ["q"]), ("x", "x", 1.5, t(2), ["p"])]
+    side = lambda rows: spark.createDataFrame([("d", *row) for row in rows], schema)
+    assert [tuple(r) for r in diff_counts(side(near[::2] * 2), side(near[1::2]), ["dt"]).collect()] == [("d", 8, 4, 8, 4)]
+    assert [tuple(r) for r in diff_counts(side(near * 2), side(near), ["dt"], once=True).collect()] == [("d", 8, 8, 0, 0)]
+    assert [tuple(r) for r in diff_counts(side(near[:1]), side([("ab", "c", -0.0, None, [])]), ["dt"]).collect()] == [("d", 1, 1, 0, 0)]
