@@ -78,3 +78,23 @@ def test_a_common_passage_makes_no_candidates_of_long_texts(spark):
 
 def test_an_empty_table(spark):
     assert jj.similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_many_copies_of_a_text_are_one_set_and_tie_nothing_else(spark):
+    rng = random.Random(8)
+    passage = " ".join(f"p{i}" for i in range(12))
+    texts = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(20)) + " " + passage for _ in range(3)]
+    rows = [(3 * copy + k, text) for copy in range(40) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    keys = docs.selectExpr("doc_id", "CAST(text AS binary)").mapInArrow(
+        jj._find_keys(1, spark.sparkContext.broadcast(np.zeros(0, np.uint64))), "part long, keys binary, sets binary"
+    )
+    assert all(p["needed"] <= 2 and p["needed"] > 0 for p in jj._shared_keys(keys.toArrow()).to_pylist())
+    assert {(r.doc, r.component) for r in jj.similar_groups(docs).collect()} == {(i, i % 3) for i in range(120)}
+
+
+def test_an_id_with_several_texts_ties_their_groups(spark):
+    words = [[f"{name}{i}" for i in range(30)] for name in "abc"]
+    rows = [(9, words[0]), (7, words[0] + ["end"]), (9, words[1]), (4, words[1]), (9, None), (5, words[2]), (6, words[2])]
+    docs = spark.createDataFrame([(i, " ".join(w) if w else None) for i, w in rows], "doc_id long, text string").repartition(3)
+    assert {(r.doc, r.component) for r in jj.similar_groups(docs).collect()} == {(9, 4), (7, 4), (4, 4), (5, 5), (6, 5)}
