@@ -108,3 +108,26 @@ def test_counting_only_moved_words_gives_the_same_table_as_a_full_recount(spark)
     unknown = np.full(20, -1)
     stepwise = cn.beside_common(links, unknown, start, 4) + cn.beside_common(links, start, moved, 4)
     assert (stepwise == plain).all() and (cn.beside_common(links, unknown, moved, 4) == plain).all()
+
+
+def test_neighbours_of_a_rare_word_are_gathered_across_batches(spark):
+    rows = [(f"w{i % 7}", i % 5 - 1, i % 3 - 1) for i in range(200)]
+    found = spark.createDataFrame(rows, "word string, before int, after int").selectExpr("CAST(word AS binary) word", "before", "after")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 9)
+    try:
+        out = cn.rare_neighbours(found).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(out) == 7
+    for r in out:
+        mine = [x for x in rows if x[0] == bytes(r.word).decode()]
+        assert r.n == len(mine)
+        assert sorted(r.befores) == sorted(b for _, b, _ in mine if b >= 0) and sorted(r.afters) == sorted(a for _, _, a in mine if a >= 0)
+
+
+def test_words_are_coded_alike_however_many_texts_are_looked_up_together(monkeypatch):
+    texts = pa.array([b"A b", None, b"", b"c a a"], pa.binary())
+    for at_once in (1, 4, 100):
+        monkeypatch.setattr(cn, "AT_ONCE", at_once)
+        coded = [(words, codes.tolist()) for words, codes in cn.coded_texts(texts, pa.array([cn.END, b"a"], pa.binary()))]
+        assert coded == [([b"a", b"b", cn.END], [1, -1, 0]), ([cn.END], [0]), ([cn.END], [0]), ([b"c", b"a", b"a", cn.END], [-1, 1, 1, 0])]
