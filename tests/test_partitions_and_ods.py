@@ -41,6 +41,37 @@ def test_a_large_partition_is_written_by_several_tasks(spark, scratch):
     assert len([f for f in os.listdir(f"{scratch}/t/dt=20250901") if f.endswith(".parquet")]) > 3
 
 
+def test_rows_written_once_are_shuffled_once(spark):
+    rows = spark.range(100).select("id", F.lit("a").alias("v"), F.concat(F.lit("2025090"), F.col("id") % 3).alias("dt"))
+    plan = partitions.clustered_distinct(rows, ["dt"])._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line or "REBALANCE" in line]
+    # the other one moves a row count per partition
+    assert len(shuffles) == 2 and sum("_writer" in line for line in shuffles) == 1
+
+
+def test_repeats_in_a_large_partition_are_written_once_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_WRITER", 10_000)
+    day = F.when(F.col("id") >= 0, "20250901").alias("dt")
+    rows = spark.range(0, 200_000, 1, 8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("v"), day)
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(key, "1m")
+    try:
+        partitions.replace_partitions(rows.union(rows), f"{scratch}/t", ["dt"], once=True)
+    finally:
+        spark.conf.unset(key)
+    assert len([f for f in os.listdir(f"{scratch}/t/dt=20250901") if f.endswith(".parquet")]) > 3
+    stored = partitions.read_partitioned(spark, f"{scratch}/t", SCHEMA)
+    assert stored.count() == 200_000 and diff_counts(rows, stored, ["dt"]).first().missing_rows == 0
+
+
+def test_equal_rows_are_written_once_with_nulls_and_zeros(spark, scratch):
+    schema = "id bigint, x double, dt string"
+    rows = [(None, 0.0, "20250901"), (None, -0.0, "20250901"), (1, None, "20250901"), (1, None, "20250901"), (1, None, "20250902")]
+    partitions.replace_partitions(spark.createDataFrame(rows, schema), f"{scratch}/t", ["dt"], once=True)
+    got = [tuple(r) for r in partitions.read_partitioned(spark, f"{scratch}/t", schema).orderBy("dt", "id").collect()]
+    assert got == [(None, 0.0, "20250901"), (1, None, "20250901"), (1, None, "20250902")]
+
+
 def test_rerun_is_idempotent(spark, scratch):
     dest = f"{scratch}/t"
     df = spark.createDataFrame([(1, "a", "20250901"), (1, "a", "20250901")], SCHEMA)
